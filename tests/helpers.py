@@ -32,7 +32,7 @@ def duckdb_rows(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _canon(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
