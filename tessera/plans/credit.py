@@ -154,7 +154,7 @@ def credit_kruskal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credit_correlation_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     t = credit_model_table(spark, data_dir)
-    return stats.correlation_tests(t, _numeric(t), row_id=KEY)
+    return stats.correlation_tests(t, _numeric(t))
 
 
 def credit_normality(spark: SparkSession, data_dir: str) -> DataFrame:
