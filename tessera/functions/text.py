@@ -6,11 +6,6 @@ are treated as words.
 
 from __future__ import annotations
 
-import functools
-import glob
-import os
-import zipfile
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,21 +15,25 @@ COMMENT_PUNCTUATION = "\"&'()*+-/[]{}"
 EMOJI_CLASS = r"\x{1F000}-\x{1FAFF}\x{2600}-\x{27BF}\x{200D}\x{FE0F}"
 
 
-def _c(x) -> Column:
-    return F.col(x) if isinstance(x, str) else x
-
+# The default English stop words of MLlib's StopWordsRemover, in its order.
+ENGLISH_STOP_WORDS = tuple(
+    """
+i me my myself we our ours ourselves you your yours yourself yourselves he him his himself she her hers
+herself it its itself they them their theirs themselves what which who whom this that these those am is are
+was were be been being have has had having do does did doing a an the and but if or because as until while
+of at by for with about against between into through during before after above below to from up down in out
+on off over under again further then once here there when where why how all any both each few more most
+other some such no nor not only own same so than too very s t can will just don should now i'll you'll he'll
+she'll we'll they'll i'd you'd he'd she'd we'd they'd i'm you're he's she's it's we're they're i've we've
+you've they've isn't aren't wasn't weren't haven't hasn't hadn't don't doesn't didn't won't wouldn't shan't
+shouldn't mustn't can't couldn't cannot could here's how's let's ought that's there's what's when's where's
+who's why's would
+""".split()
+)
 
-@functools.lru_cache(maxsize=1)
-def english_stop_words() -> tuple[str, ...]:
-    """Spark's default English stop-word list, read from the MLlib resources."""
-    import pyspark
 
-    for jar in glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar")):
-        with zipfile.ZipFile(jar) as z:
-            return tuple(z.read("org/apache/spark/ml/feature/stopwords/english.txt").decode("utf-8").split())
-    from pyspark.ml.feature import StopWordsRemover
-
-    return tuple(StopWordsRemover.loadDefaultStopWords("english"))
+def _c(x) -> Column:
+    return F.col(x) if isinstance(x, str) else x
 
 
 def collapse_spaces(col) -> Column:
@@ -53,15 +52,16 @@ def letter_words(col) -> Column:
 
 def drop_words(tokens, words) -> Column:
     """Remove the listed words from a token array, keeping order and repeats."""
-    stop = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-    return F.filter(_c(tokens), lambda t: ~F.array_contains(stop, t))
+    if not words:
+        return _c(tokens)
+    return F.filter(_c(tokens), lambda t: ~t.isin(list(words)))
 
 
 def clean_short_text(col, max_short: int) -> Column:
     """Recommender text cleaning, in order: words of 1 to ``max_short`` word
     characters are blanked; punctuation, symbols, digits and emoji are deleted;
     white space is collapsed and trimmed; the result is lower-cased."""
-    c = F.regexp_replace(_c(col), rf"(?U)\b\w{{1,{max_short}}}\b", "")
+    c = F.regexp_replace(_c(col), rf"(?U)\b\w{{1,{max_short}}}\b", " ")
     c = F.regexp_replace(c, rf"[\p{{P}}\p{{S}}\p{{Nd}}{EMOJI_CLASS}]", "")
     return F.lower(collapse_spaces(c))
 

@@ -168,7 +168,7 @@ def browser_title_terms(spark: SparkSession, data_dir: str, n: int = 100, stop_w
     Site words are the labels of every host seen; they are removed with an
     anti-join, so their number never has to fit in memory.
     """
-    stop_words = list(stop_words if stop_words is not None else text.english_stop_words())
+    stop_words = list(stop_words if stop_words is not None else text.ENGLISH_STOP_WORDS)
     v = visits(spark, data_dir)
     words = v.where(F.col("title").isNotNull()).select(F.explode(text.letter_words("title")).alias("word"))
     words = words.where((F.length("word") > 1) & ~F.col("word").isin(stop_words))
@@ -178,7 +178,7 @@ def browser_title_terms(spark: SparkSession, data_dir: str, n: int = 100, stop_w
 
 
 def browser_title_terms_sql(stop_words=None) -> str:
-    stop_words = stop_words if stop_words is not None else text.english_stop_words()
+    stop_words = stop_words if stop_words is not None else text.ENGLISH_STOP_WORDS
     listed = ", ".join("'" + w.replace("'", "''") + "'" for w in stop_words)
     return (
         "WITH "

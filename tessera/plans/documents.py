@@ -23,7 +23,7 @@ def clean_tokens(col, stop_words: Sequence[str]) -> Column:
 
 def document_tokens(spark: SparkSession, data_dir: str, stop_words: Sequence[str] | None = None) -> DataFrame:
     """Token list of every document with text; Spark's English stop words by default."""
-    words = text.english_stop_words() if stop_words is None else stop_words
+    words = text.ENGLISH_STOP_WORDS if stop_words is None else stop_words
     docs = read_table(spark, data_dir, "documents").where(F.col("text").isNotNull())
     tokens = docs.select("doc_id", clean_tokens("text", words).alias("tokens"))
     return tokens.withColumn("n_tokens", F.size("tokens").cast("int"))

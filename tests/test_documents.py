@@ -2,7 +2,7 @@ import unicodedata
 
 import pytest
 
-from tessera.functions.text import english_stop_words
+from tessera.functions.text import ENGLISH_STOP_WORDS
 from tessera.plans import documents as D
 from tests.helpers import data_dir
 
@@ -15,7 +15,7 @@ def python_tokens(text, stop):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_tokens_match_python(spark, folder):
-    stop = set(english_stop_words())
+    stop = set(ENGLISH_STOP_WORDS)
     got = D.document_tokens(spark, data_dir(folder)).toPandas().set_index("doc_id")
     docs = spark.read.parquet(f"{data_dir(folder)}/documents.parquet").select("doc_id", "text").toPandas()
     docs = docs[docs["text"].notna()]
