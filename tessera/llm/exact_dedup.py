@@ -192,13 +192,15 @@ def label_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The input rows that stay, with all their columns; rows that repeat a kept
-    doc_id are reduced to one."""
-    kept = label_copies(docs).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
-    order = Window.partitionBy("doc_id").orderBy("_text_length")
-    rows = rows.withColumn("_text_length", F.length("text")).withColumn("_row", F.row_number().over(order))
-    return rows.where("_row = 1").select(*docs.columns)
+    """The input rows that stay, with all their columns; of rows that repeat both text
+    and doc_id one stays."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    digest = F.sha2(F.translate(F.coalesce("text", F.lit("")), upper, upper.lower()), 256)
+    kept = label_copies(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
+    rows = docs.withColumn("_text_sha256", digest)
+    rows = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_sha256") == F.col("_digest")), "left_semi")
+    same = Window.partitionBy("doc_id", "_text_sha256").orderBy(F.lit(1))
+    return rows.withColumn("_row", F.row_number().over(same)).where("_row = 1").select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,6 +175,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(run, "doc_id long, score double")
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM) -> DataFrame:
+    """The input rows that score below ``reject_from``, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch, "text"):
+                yield piece.filter(pa.array(model.score(piece.column("text")) < reject_from))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def learned_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = LABELLED_PER_CLASS) -> ToxicityModel:
     """A model fitted on at most ``per_class`` labelled documents of each class outside
     the held-out fifth."""
