@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     pairs = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct().checkpoint()
     state = _state(pairs)
     while True:
-        both = pairs.union(pairs.select("v", "u"))
+        both = pairs.union(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
         smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
         larger = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
         larger = larger.where("u <> v").distinct()

@@ -103,26 +103,27 @@ def _matrix(texts: pa.Array, features: np.ndarray) -> np.ndarray:
     return x
 
 
+def _counts(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted features and in how many texts each occurs."""
+    batch = pa.record_batch([texts], ["text"])
+    found = [_features(piece.column(0), wanted)[1] for piece in pieces(batch, "text")]
+    hashes = np.concatenate(found) if found else np.zeros(0, np.uint64)
+    del found
+    hashes.sort()
+    first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]]) if len(hashes) else np.zeros(0, np.int64)
+    return hashes[first], np.diff(np.r_[first, len(hashes)])
+
+
 def _associated(texts: pa.Array, y: np.ndarray) -> np.ndarray:
-    """Features whose share of texts differs most between the classes."""
-    found, toxic = [], []
-    at = 0
-    for piece in pieces(pa.record_batch([texts], ["text"]), "text"):
-        owner, hashes = _features(piece.column(0))
-        found.append(hashes)
-        toxic.append(y[owner + at])
-        at += piece.num_rows
-    hashes, toxic_at = np.concatenate(found), np.concatenate(toxic)
-    order = np.argsort(hashes, kind="stable")
-    hashes, toxic_at = hashes[order], toxic_at[order]
-    first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]]) if len(hashes) else np.zeros(0, int)
-    n = np.diff(np.r_[first, len(hashes)])
-    k = np.add.reduceat(toxic_at, first) if len(first) else np.zeros(0)
+    """Features of toxic texts whose share of texts differs most between the classes."""
+    features, toxic = _counts(texts.filter(pa.array(y == 1)))
+    features, toxic = features[toxic >= LEAST_TEXTS], toxic[toxic >= LEAST_TEXTS]
+    seen, others = _counts(texts.filter(pa.array(y == 0)), features)
+    n = toxic.astype(float)
+    n[np.searchsorted(features, seen)] += others
     share = y.mean()
-    score = np.abs(k - n * share) / np.sqrt(n * share * (1 - share) + 1e-9)
-    best = np.flatnonzero(n >= LEAST_TEXTS)
-    best = best[np.argsort(-score[best], kind="stable")[:MOST_FEATURES]]
-    return np.sort(hashes[first[best]])
+    score = np.abs(toxic - n * share) / np.sqrt(n * share * (1 - share) + 1e-9)
+    return np.sort(features[np.argsort(-score, kind="stable")[:MOST_FEATURES]])
 
 
 def fit_toxicity(texts: list[str], labels: list[int], fairness: float = 10.0, ridge: float = 1.0, steps: int = 400) -> ToxicityModel:
