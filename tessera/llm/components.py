@@ -17,7 +17,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     a lost executor costs one round, and only two numbers reach the Spark driver.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    pairs = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct().checkpoint()
+    linked = edges.where(F.col(a) != F.col(b)).distinct()
+    pairs = linked.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint()
     state = _state(pairs)
     while True:
         both = pairs.union(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
