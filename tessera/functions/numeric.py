@@ -18,7 +18,8 @@ def _c(x) -> Column:
 
 def _idiv(a: Column, b: Column) -> Column:
     """Floor division of non-negative integers."""
-    return F.floor(a.cast("decimal(38,0)") / b.cast("decimal(38,0)")).cast("long")
+    a, b = a.cast("decimal(38,0)"), b.cast("decimal(38,0)")
+    return ((a - a % b) / b).cast("long")
 
 
 def ratio_2dp(num, den, scale: int = 1) -> Column:

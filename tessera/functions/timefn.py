@@ -37,8 +37,14 @@ def parse_instant(text) -> Column:
 
 
 def wall_clock(instant, zone: str = "UTC") -> Column:
-    """An instant shown as the zone-less wall clock of ``zone`` (a region or offset)."""
-    return F.convert_timezone(None, F.lit(zone), _col(instant))
+    """An instant shown as the zone-less wall clock of ``zone`` (a region or offset).
+
+    Counted in microseconds from a zone-less start, so the repeated hour at the end of
+    summer time in the session's zone does not matter.
+    """
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    utc = start + F.make_dt_interval(secs=F.unix_micros(_col(instant)).cast("decimal(18,0)") / F.lit(1_000_000).cast("decimal(7,0)"))
+    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def utc_wall_clock(text) -> Column:

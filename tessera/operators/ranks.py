@@ -5,15 +5,28 @@ one task. Instead, values are counted per ``(group, value)``, range-partitioned
 on ``(group, value)`` so one large group spreads over many tasks, prefix-summed
 inside each partition, and shifted by the totals of the earlier partitions of
 the same group (a table with at most one row per partition and group).
+
+Range bounds come from a sample, so partitioning the same rows twice may cut them
+at different places. The partitioned rows are therefore checkpointed before anything
+is counted from them, and every later step sees the same partitions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import ensure_checkpoint_dir
+
+
+def _ranged(df: DataFrame, keys: Sequence, num_partitions: int | None) -> DataFrame:
+    """The rows partitioned by ranges of ``keys`` and stored, with their partition."""
+    ensure_checkpoint_dir(df.sparkSession)
+    parts = df.repartitionByRange(_partitions(df, num_partitions), *keys)
+    return parts.withColumn("_pid", F.spark_partition_id()).checkpoint()
+
 
 def _partitions(df: DataFrame, hint: int | None) -> int:
     if hint:
@@ -36,8 +49,7 @@ def prefix_counts(
     g = list(groups)
     w = F.sum(weight) if weight else F.count(F.lit(1))
     counts = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(w.cast("long").alias("c"))
-    parts = _partitions(df, num_partitions)
-    ranged = counts.repartitionByRange(parts, *[F.col(c) for c in g], F.col(value)).withColumn("_pid", F.spark_partition_id())
+    ranged = _ranged(counts, [*g, value], num_partitions)
     local = Window.partitionBy("_pid", *g).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.withColumn("_cum", F.sum("c").over(local))
     totals = ranged.groupBy("_pid", *g).agg(F.sum("c").alias("_t"))
@@ -68,8 +80,7 @@ def row_ranks(df: DataFrame, groups: Sequence[str], order: Sequence[str], num_pa
     g = list(groups)
     key = F.struct(*[F.col(c) for c in order])
     keyed = df.withColumn("_key", key)
-    parts = _partitions(df, num_partitions)
-    ranged = keyed.repartitionByRange(parts, *[F.col(c) for c in g], F.col("_key")).withColumn("_pid", F.spark_partition_id())
+    ranged = _ranged(keyed, [*g, "_key"], num_partitions)
     local = Window.partitionBy("_pid", *g).orderBy("_key")
     ranged = ranged.withColumn("_local", F.row_number().over(local) - 1)
     totals = ranged.groupBy("_pid", *g).agg(F.count(F.lit(1)).alias("_t"))
@@ -81,6 +92,11 @@ def row_ranks(df: DataFrame, groups: Sequence[str], order: Sequence[str], num_pa
     return out.withColumn("_rank", (F.col("_off") + F.col("_local")).cast("long")).drop("_pid", "_local", "_off", "_key")
 
 
+def _holds(rank) -> Column:
+    """Whether a counted value takes up this 0-based rank of its group."""
+    return (rank >= F.col("below")) & (rank < F.col("below") + F.col("c"))
+
+
 def exact_quantiles(
     df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float], num_partitions: int | None = None
 ) -> DataFrame:
@@ -88,8 +104,9 @@ def exact_quantiles(
     ``(n - 1) p``), one row per group with columns ``q0``, ``q1``, ... in the
     order of ``probs``.
 
-    Only the distinct values with their counts are shuffled; each wanted order
-    statistic is found by an equi-join on the group and a range test.
+    Only the distinct values with their counts are shuffled. The wanted ranks, one row
+    per group, are sent to all tasks, so no group meets in one of them; ``groups`` must
+    therefore name few groups, such as columns or categories.
     """
     g = list(groups)
     pc = prefix_counts(df, g, value, num_partitions=num_partitions)
@@ -102,14 +119,14 @@ def exact_quantiles(
     targets = targets.select(
         *g, "k", "pos", F.floor("pos").cast("long").alias("lo"), F.ceil("pos").cast("long").alias("hi")
     )
-    ends = targets.select(*g, "k", F.explode(F.array(F.struct(F.lit(0).alias("e"), F.col("lo").alias("r")),
-                                                     F.struct(F.lit(1).alias("e"), F.col("hi").alias("r")))).alias("x"))
-    ends = ends.select(*g, "k", "x.e", "x.r")
-    hit = ends.join(pc.select(*g, value, "c", "below"), g).where(
-        (F.col("r") >= F.col("below")) & (F.col("r") < F.col("below") + F.col("c"))
+    # One row per group with all wanted ranks: each counted value checks them by itself.
+    wanted = targets.groupBy(*g).agg(F.collect_list(F.struct("k", "lo", "hi")).alias("wanted"))
+    hit = pc.join(F.broadcast(wanted), g).select(
+        *g, value, "below", "c", F.explode(F.filter("wanted", lambda t: _holds(t["lo"]) | _holds(t["hi"]))).alias("t")
     )
-    vals = hit.groupBy(*g, "k").agg(
-        F.max(F.when(F.col("e") == 0, F.col(value))).alias("v_lo"), F.max(F.when(F.col("e") == 1, F.col(value))).alias("v_hi")
+    vals = hit.groupBy(*g, F.col("t.k").alias("k")).agg(
+        F.max(F.when(_holds(F.col("t.lo")), F.col(value))).alias("v_lo"),
+        F.max(F.when(_holds(F.col("t.hi")), F.col(value))).alias("v_hi"),
     )
     q = vals.join(targets.select(*g, "k", "pos", "lo"), [*g, "k"]).select(
         *g, "k", (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * (F.col("pos") - F.col("lo"))).alias("q")

@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.functions import distributions as D
 from tessera.operators import ranks as R
@@ -38,6 +39,19 @@ def test_row_ranks_are_a_permutation(spark):
         assert (part.sort_values("i")["_rank"].tolist()) == list(range(len(part)))
 
 
+def test_ranks_hold_on_many_rows_without_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = spark.range(600_000).selectExpr("id % 3 = 0 AS g", "hash(id) AS h", "id AS i", "repeat('x', 20) AS more")
+        ranked = R.row_ranks(rows, ["g"], ["h", "i"], num_partitions=9)
+        found = ranked.groupBy("g").agg(F.count_distinct("_rank").alias("ranks"), F.max("_rank").alias("top"), F.max("_n").alias("n"))
+        assert {tuple(r)[1:] for r in found.collect()} == {(200_000, 199_999, 200_000), (400_000, 399_999, 400_000)}
+        counted = R.prefix_counts(rows, ["g"], "h", num_partitions=9)
+        assert counted.where("below + c = n").count() == 2
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
 def test_exact_quantiles_match_numpy(spark):
     df, pdf = _frame(spark)
     got = R.exact_quantiles(df, ["g"], "v", [0.0, 0.25, 0.5, 0.75, 1.0], num_partitions=4).toPandas().set_index("g")
