@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.distributions import chi2_upper_p, f_upper_p, nan_to_null, normal_two_sided, t_two_sided_p
+from tessera.functions.distributions import chi2_upper_p, f_upper_p, nan_to_null, t_two_sided_p
+from tessera.operators.kendall import kendall_pairs
 from tessera.operators.ranks import average_ranks, exact_quantiles
+from tessera.session import ensure_checkpoint_dir
 
 ALPHA = 0.05
 
@@ -210,81 +212,24 @@ def _pearson_p(r, n) -> F.Column:
     return F.when(rest <= 0, F.lit(0.0)).otherwise(t_two_sided_p(t, (n - 2).cast("double")))
 
 
-def _kendall_from_cells(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Tau-b and its tie-corrected normal p-value from weighted ``(x, y)`` cells."""
-    x_name, y_name = pdf["x_name"].iloc[0], pdf["y_name"].iloc[0]
-    pdf = pdf.sort_values(["x", "y"], kind="mergesort")
-    xs, ys, cs = pdf["x"].to_numpy(), pdf["y"].to_numpy(), pdf["c"].to_numpy(dtype=np.int64)
-    n = int(cs.sum())
-    y_levels, y_rank = np.unique(ys, return_inverse=True)
-    m = len(y_levels)
-    tree = np.zeros(m + 1, dtype=np.int64)
-    inserted = 0
-    discordant = 0
-    start = 0
-    while start < len(xs):
-        end = start
-        while end < len(xs) and xs[end] == xs[start]:
-            end += 1
-        for i in range(start, end):
-            idx, le = y_rank[i] + 1, 0
-            while idx > 0:
-                le += tree[idx]
-                idx -= idx & -idx
-            discordant += int(cs[i]) * (inserted - int(le))
-        for i in range(start, end):
-            idx = y_rank[i] + 1
-            while idx <= m:
-                tree[idx] += cs[i]
-                idx += idx & -idx
-            inserted += int(cs[i])
-        start = end
-
-    def ties(counts: np.ndarray) -> tuple[float, float, float]:
-        t = counts[counts > 1].astype(float)
-        return float((t * (t - 1) / 2).sum()), float((t * (t - 1) * (t - 2)).sum()), float((t * (t - 1) * (2 * t + 5)).sum())
-
-    xt = pdf.groupby("x")["c"].sum().to_numpy()
-    yt = pdf.groupby("y")["c"].sum().to_numpy()
-    xtie, x0, x1 = ties(xt)
-    ytie, y0, y1 = ties(yt)
-    ntie = float((cs.astype(float) * (cs - 1) / 2).sum())
-    tot = n * (n - 1) / 2.0
-    tau = p = None
-    if tot - xtie > 0 and tot - ytie > 0 and n > 2:
-        s = tot - xtie - ytie + ntie - 2.0 * discordant
-        tau = s / math.sqrt(tot - xtie) / math.sqrt(tot - ytie)
-        mm = n * (n - 1.0)
-        var = (mm * (2 * n + 5) - x1 - y1) / 18 + (2 * xtie * ytie) / mm + x0 * y0 / (9 * mm * (n - 2))
-        p = normal_two_sided(s / math.sqrt(var)) if var > 0 else None
-    return pd.DataFrame({"x": [x_name], "y": [y_name], "kendall_tau": [tau], "kendall_p": [p]})
-
-
 def correlation_tests(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson, Spearman (Pearson of average ranks) and Kendall tau-b with
-    two-sided p-values for every unordered pair of columns, on complete rows."""
-    cols = list(cols)
-    base = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna()
-    pairs = _pairs(cols, ordered=False)
-    n = base.agg(F.count(F.lit(1))).scalar()
-
-    p_long = correlation_matrix(base, cols, "pearson")
-    s_long = correlation_matrix(base, cols, "spearman").withColumnRenamed("r", "rho")
-
-    pair_rows = F.array(*[F.struct(F.lit(a).alias("x_name"), F.lit(b).alias("y_name"), F.col(a).alias("x"), F.col(b).alias("y"))
-                          for a, b in pairs])
-    cell_counts = base.select(F.inline(pair_rows)).groupBy("x_name", "y_name", "x", "y").agg(F.count(F.lit(1)).alias("c"))
-    kendall = cell_counts.groupBy("x_name", "y_name").applyInPandas(
-        _kendall_from_cells, "x string, y string, kendall_tau double, kendall_p double"
-    )
-    out = p_long.join(s_long, ["x", "y"]).join(kendall, ["x", "y"])
-    r, rho = nan_to_null("r"), nan_to_null("rho")
-    nn = n.cast("double")
+    """Pearson, Spearman (Pearson of average ranks) and Kendall tau-b with two-sided
+    p-values for every unordered pair of columns. A null or NaN is an error."""
+    ensure_checkpoint_dir(df.sparkSession)
+    checked = []
+    for c in cols:
+        value = F.col(c).cast("double")
+        checked.append(F.when(value.isNull() | F.isnan(value), F.raise_error(F.lit(f"{c} has missing values"))).otherwise(value).alias(c))
+    base = df.select(*checked).checkpoint()
+    r = correlation_matrix(base, cols, "pearson")
+    rho = correlation_matrix(base, cols, "spearman").withColumnRenamed("r", "rho")
+    out = kendall_pairs(base, cols).join(r, ["x", "y"]).join(rho, ["x", "y"])
+    n = F.col("n").cast("double")
     return out.select(
-        "x", "y", n.alias("n"),
-        r.alias("pearson_r"), nan_to_null(_pearson_p(r, nn)).alias("pearson_p"),
-        rho.alias("spearman_rho"), nan_to_null(_pearson_p(rho, nn)).alias("spearman_p"),
-        "kendall_tau", "kendall_p",
+        "x", "y", "n",
+        nan_to_null("r").alias("pearson_r"), nan_to_null(_pearson_p(nan_to_null("r"), n)).alias("pearson_p"),
+        nan_to_null("rho").alias("spearman_rho"), nan_to_null(_pearson_p(nan_to_null("rho"), n)).alias("spearman_p"),
+        "kendall_tau", F.col("p_value").alias("kendall_p"),
     )
 
 
@@ -354,35 +299,33 @@ def chi_square_test(df: DataFrame, cols: Sequence[str], target: str) -> DataFram
     return stat.withColumn("reject_null", F.col("p_value") < ALPHA)
 
 
+def _skewness_score(skew, n) -> F.Column:
+    """D'Agostino's (1970) transformation of sample skewness to a standard normal."""
+    scaled = skew * F.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))
+    fourth = 3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w_squared = F.sqrt(2 * fourth - 2) - 1
+    return F.asinh(scaled * F.sqrt((w_squared - 1) / 2)) * F.sqrt(2 / F.log(w_squared))
+
+
+def _kurtosis_score(kurtosis, n) -> F.Column:
+    """Anscombe and Glynn's (1983) transformation of sample kurtosis to a standard normal."""
+    mean = 3 * (n - 1) / (n + 1)
+    variance = 24 * n * (n - 2) * (n - 3) / (F.pow(n + 1, F.lit(2)) * (n + 3) * (n + 5))
+    third = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * F.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    dof = 6 + 8 / third * (2 / third + F.sqrt(1 + 4 / (third * third)))
+    ratio = (1 - 2 / dof) / (1 + (kurtosis - mean) / F.sqrt(variance) * F.sqrt(2 / (dof - 4)))
+    return (1 - 2 / (9 * dof) - F.cbrt(ratio)) * F.sqrt(4.5 * dof)
+
+
 def normality_test(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """D'Agostino-Pearson K-squared from population skewness and kurtosis."""
-    long = to_long(df, cols).where(F.col("value").isNotNull())
-    m = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.skewness("value").alias("b1"), (F.kurtosis("value") + 3).alias("b2")
+    """D'Agostino-Pearson test: squared normal scores of skewness and kurtosis added.
+    Needs 20 values that are not all equal."""
+    per = to_long(df, cols).where(F.col("value").isNotNull()).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n"), F.skewness("value").alias("skew"), F.kurtosis("value").alias("excess")
     )
     n = F.col("n").cast("double")
-    # skewness transform
-    y = F.col("b1") * F.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
-    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
-    w2 = -1 + F.sqrt(2 * (beta2 - 1))
-    delta = 1 / F.sqrt(0.5 * F.log(w2))
-    alpha = F.sqrt(2.0 / (w2 - 1))
-    ya = F.when(y == 0, F.lit(1.0)).otherwise(y) / alpha
-    z1 = delta * F.log(ya + F.sqrt(ya * ya + 1))
-    z1 = F.when(y == 0, F.lit(0.0)).otherwise(z1)
-    # kurtosis transform
-    e = 3.0 * (n - 1) / (n + 1)
-    varb2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
-    x = (F.col("b2") - e) / F.sqrt(varb2)
-    sb1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * F.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
-    a = 6.0 + 8.0 / sb1 * (2.0 / sb1 + F.sqrt(1 + 4.0 / (sb1 * sb1)))
-    term1 = 1 - 2 / (9 * a)
-    denom = 1 + x * F.sqrt(2 / (a - 4))
-    term2 = F.signum(denom) * F.pow((1 - 2 / a) / F.abs(denom), F.lit(1.0 / 3))
-    z2 = (term1 - term2) / F.sqrt(2 / (9 * a))
-    k2 = z1 * z1 + z2 * z2
-    ok = (F.col("n") >= 20) & F.col("b1").isNotNull() & ~F.isnan("b1") & (denom != 0)
-    out = m.select("column_name", "n", F.when(ok, nan_to_null(k2)).alias("k2"))
+    k2 = F.pow(_skewness_score(F.col("skew"), n), F.lit(2)) + F.pow(_kurtosis_score(F.col("excess") + 3, n), F.lit(2))
+    out = per.select("column_name", "n", F.when((F.col("n") >= 20) & ~F.isnan("skew"), nan_to_null(k2)).alias("k2"))
     out = out.withColumn("p_value", F.exp(-F.col("k2") / 2))
     return out.withColumn("reject_null", F.col("p_value") < ALPHA)
 
@@ -434,10 +377,10 @@ def vif_from_gram(g: np.ndarray, target: int, regressors: Sequence[int], tol: fl
     regs = [r for r in regressors if r != target and g[r, r] > 0]
     if not regs:
         return 1.0
-    sub = g[np.ix_(regs, regs)]
-    rhs = g[regs, target]
-    beta, *_ = np.linalg.lstsq(sub, rhs, rcond=None)
-    rss = gjj - float(rhs @ beta)
-    if rss <= tol * gjj:
-        return math.inf
-    return float(gjj / rss)
+    # Columns scaled to unit length: collinearity then does not hide behind their sizes.
+    length = np.sqrt(np.diag(g))
+    sub = g[np.ix_(regs, regs)] / np.outer(length[regs], length[regs])
+    rhs = g[regs, target] / (length[regs] * length[target])
+    beta, *_ = np.linalg.lstsq(sub, rhs, rcond=1e-11)
+    rest = 1 - float(rhs @ beta)
+    return math.inf if rest <= tol else 1 / rest

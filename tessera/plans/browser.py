@@ -58,7 +58,7 @@ def visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def browser_ingest(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Parse the browser export and store it; unparseable times go to a
     ``rejected`` table beside it instead of becoming null."""
-    out_path = out_path or store_path(spark, "tables", "browser_visits")
+    out_path = out_path or store_path(spark, "tables", "browser_visits", data_dir=data_dir)
     parsed = parse_visits(load_browser_visits(spark, data_dir))
     write_table(parsed.where(F.col("visited_at").isNull()).select("timestamp", "url", "title"), out_path + "_rejected")
     good = parsed.where(F.col("visited_at").isNotNull()).select("visited_at", "url", "title", "netloc", "path", "query")

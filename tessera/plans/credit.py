@@ -9,6 +9,7 @@ column, so the job count does not grow with the column count.
 from __future__ import annotations
 
 import json
+import uuid
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from tessera.operators import stats
 from tessera.plans.elections import join_one_to_one
+from tessera.operators.kendall import kendall_pairs
 from tessera.session import read_table, store_path, write_table
 
 KEY = "PROSPECTID"
@@ -61,14 +63,17 @@ def clean_credit(joined: DataFrame, max_share: float = MAX_NULL_SHARE) -> tuple[
 
 
 def credit_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned modelling table (not stored)."""
-    return clean_credit(credit_join(spark, data_dir))[0]
+    """The cleaned modelling table, stored so that jobs neither plan nor run the join
+    and the cleaning again for each of their steps. Every call stores its own copy, so
+    no job changes what another still reads."""
+    path = store_path(spark, "tables", f"credit_model-{uuid.uuid4().hex}", data_dir=data_dir)
+    return write_table(clean_credit(credit_join(spark, data_dir))[0], path)
 
 
 def credit_merge_clean(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Join, clean and store the modelling table; fails when a prospect repeats in
     either table. The dropped columns are recorded beside the table."""
-    out_path = out_path or store_path(spark, "tables", "credit_model")
+    out_path = out_path or store_path(spark, "tables", "credit_model", data_dir=data_dir)
     table, dropped = clean_credit(credit_join(spark, data_dir, validate=True))
     spark.createDataFrame([(json.dumps(dropped),)], "dropped_columns string").write.mode("overwrite").json(out_path + "_dropped")
     return write_table(table, out_path)
@@ -157,6 +162,15 @@ def credit_correlation_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.correlation_tests(t, _numeric(t))
 
 
+# Columns with so many distinct values that pairs of them have millions of cells.
+WIDEST = ["time_since_recent_payment", "pct_currentBal_all_TL", "NETMONTHLYINCOME", "Time_With_Curr_Empr", "Age_Oldest_TL", "Credit_Score"]
+
+
+def credit_kendall_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kendall's tau-b and its pair counts for the columns with the most distinct values."""
+    return kendall_pairs(credit_model_table(spark, data_dir), WIDEST)
+
+
 def credit_normality(spark: SparkSession, data_dir: str) -> DataFrame:
     t = credit_model_table(spark, data_dir)
     return stats.normality_test(t, _numeric(t))
@@ -203,7 +217,7 @@ def credit_feature_selection(
 ) -> DataFrame:
     """Chi-square for categoricals, VIF elimination then ANOVA for numerics, with an
     always-keep list; the selected column list is stored for the model jobs."""
-    out_path = out_path or store_path(spark, "models", "credit_selected_columns")
+    out_path = out_path or store_path(spark, "models", "credit_selected_columns", data_dir=data_dir)
     t = credit_model_table(spark, data_dir)
     chi = stats.chi_square_test(t, CATEGORICAL, TARGET).select(
         "column_name", F.lit("chi_square").alias("stage"), "statistic", "p_value"

@@ -87,7 +87,7 @@ def plays_ingest(spark: SparkSession, data_dir: str, out_path: str | None = None
     instead of becoming null. Both tables are overwritten, so a rerun after a
     failure gives the same rows.
     """
-    out_path = out_path or store_path(spark, "tables", "plays_clean")
+    out_path = out_path or store_path(spark, "tables", "plays_clean", data_dir=data_dir)
     raw = load_plays(spark, data_dir)
     has_track = F.greatest(*[F.col(c).isNotNull() for c in TRACK_FIELDS])
     kept = distinct_plays(raw.where(has_track)).withColumn("played_at", timefn.utc_wall_clock("ts"))

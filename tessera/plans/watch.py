@@ -70,7 +70,7 @@ def viewing_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def watch_history_ingest(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Flatten the export and store the viewing log; entries whose time cannot be
     parsed go to a ``rejected`` table beside it."""
-    out_path = out_path or store_path(spark, "tables", "watch_history")
+    out_path = out_path or store_path(spark, "tables", "watch_history", data_dir=data_dir)
     flat = clean_watch_history(load_watch_history(spark, data_dir))
     write_table(flat.where(F.col("watched_at").isNull()).select("_time", "video_title", "video_id"), out_path + "_rejected")
     return write_table(flat.where(F.col("watched_at").isNotNull()).drop("_time"), out_path)

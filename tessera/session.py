@@ -8,6 +8,7 @@ setting gets a fresh private folder, but only in local mode.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -77,8 +78,14 @@ def storage_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/" + _STORE_SUBDIR
 
 
-def store_path(spark: SparkSession, *parts: str) -> str:
-    return "/".join([storage_root(spark), *parts])
+def store_path(spark: SparkSession, *parts: str, data_dir: str | None = None) -> str:
+    """A path in the shared store. What is made from ``data_dir`` lies in a folder of
+    its own, so results and models of different inputs never mix."""
+    own = []
+    if data_dir:
+        folder = data_dir.rstrip("/")
+        own = [f"{os.path.basename(folder)}-{hashlib.sha256(folder.encode()).hexdigest()[:12]}"]
+    return "/".join([storage_root(spark), *own, *parts])
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -1,8 +1,11 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from tessera.operators.kendall import kendall_pairs
+from tessera.operators.stats import correlation_tests
 from tessera.plans import credit as C
 from tests.helpers import assert_same_rows, data_dir, duckdb_rows
 
@@ -65,6 +68,23 @@ def test_correlation_tests_match_brute_force(spark, model_table):
         assert math.isclose(row["kendall_tau"], s / math.sqrt((n0 - tx) * (n0 - ty)), rel_tol=1e-9)
 
 
+def test_kendall_counts_match_brute_force(spark):
+    rng = np.random.default_rng(3)
+    values = {"a": rng.integers(0, 40, 900), "b": rng.normal(size=900).round(1), "c": rng.integers(0, 3, 900), "d": np.full(900, 2)}
+    df = spark.createDataFrame(pd.DataFrame({k: v.astype(float) for k, v in values.items()}))
+    for row in kendall_pairs(df, list(values), strips=7).collect():
+        x, y = (np.sign(np.subtract.outer(values[row[k]], values[row[k]]))[np.triu_indices(900, 1)] for k in "xy")
+        counts = (int((x * y > 0).sum()), int((x * y < 0).sum()), int((x == 0).sum()), int((y == 0).sum()))
+        assert (row["concordant"], row["discordant"], row["tied_x"], row["tied_y"]) == counts
+        assert (row["kendall_tau"] is None) == ("d" in (row["x"], row["y"]))
+
+
+def test_missing_values_are_an_error_in_correlation_tests(spark):
+    df = spark.createDataFrame([(1.0, 2.0), (None, 1.0)], "a double, b double")
+    with pytest.raises(Exception, match="missing values"):
+        correlation_tests(df, ["a", "b"]).collect()
+
+
 def test_vif_marks_exact_collinearity(spark):
     got = C.credit_vif(spark, data_dir("sf0.01")).toPandas().set_index("column_name")
     for c in ["Total_TL", "Tot_Closed_TL", "Tot_Active_TL"]:
