@@ -72,6 +72,24 @@ def trip_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hub_parts(name: str, prefix: str) -> list[F.Column]:
+    """City, place, code and state of a hub name such as ``City_Place_Code (State)``;
+    what is missing is null."""
+    place = F.split(F.regexp_replace(name, r"\s*\([^()]*\)\s*$", ""), "_", 3)
+    parts = [F.get(place, F.lit(i)) for i in range(3)] + [F.regexp_extract(name, r"\(([^()]*)\)\s*$", 1)]
+    return [F.when(part != "", part).alias(f"{prefix}_{label}") for part, label in zip(parts, ["city", "place", "code", "state"])]
+
+
+def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hub name parts of every leg, its minutes, and their gap to the scanned time."""
+    columns = ["source_name", "destination_name", "od_start_time", "od_end_time", "start_scan_to_end_scan"]
+    legs = read_shipments(spark, data_dir).groupBy(*LEG).agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
+    seconds = F.expr("timestampdiff(MICROSECOND, od_start_time, od_end_time)") / 1e6
+    legs = legs.withColumn("elapsed_minutes", seconds / 60)
+    gap = (F.col("elapsed_minutes") - F.col("start_scan_to_end_scan")).alias("gap")
+    return legs.select(*LEG, *hub_parts("source_name", "src"), *hub_parts("destination_name", "dst"), "elapsed_minutes", gap)
+
+
 def trip_paired_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paired t test of trip actual time against the routing engine's estimate."""
     return stats.paired_t_test(trip_rollup(spark, data_dir), "actual_time", "osrm_time")

@@ -30,3 +30,12 @@ def test_tokens_match_python(spark, folder):
 def test_stop_words_are_a_parameter(spark):
     out = D.document_tokens(spark, data_dir("sf0.01"), stop_words=[]).first()
     assert out["n_tokens"] == len(out["tokens"])
+
+
+def test_labelled_texts(spark, tmp_path):
+    from tessera.plans.documents import labeled_text_prep
+
+    # Made-up texts.
+    spark.createDataFrame([(1, "a (b) c-d e f"), (2, "one two"), (3, None), (4, "a b c d")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 1), (2, 0), (3, 1), (4, None)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert [tuple(r) for r in labeled_text_prep(spark, str(tmp_path)).collect()] == [(1, "a b cd e f", 5, 1)]

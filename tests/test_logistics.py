@@ -51,3 +51,16 @@ def test_shipment_correlations_match_numpy(spark):
     assert row["n"] == len(rows)
     assert math.isclose(row["pearson_r"], np.corrcoef(rows[a], rows[b])[0, 1], rel_tol=1e-9)
     assert math.isclose(row["spearman_rho"], np.corrcoef(rows[a].rank(), rows[b].rank())[0, 1], rel_tol=1e-9)
+
+
+def test_trip_features(spark):
+    from pyspark.sql import functions as F
+
+    names = spark.createDataFrame([("A_B_C (D E)",), ("A (S)",), ("A_B",), (None,)], "n string")
+    assert [tuple(r) for r in names.select(*L.hub_parts("n", "src")).collect()] == [
+        ("A", "B", "C", "D E"), ("A", None, None, "S"), ("A", "B", None, None), (None,) * 4,
+    ]
+    got = L.trip_features(spark, data_dir("sf0.01"))
+    rows = L.read_shipments(spark, data_dir("sf0.01"))
+    assert got.count() == rows.select(*L.LEG).distinct().count()
+    assert got.where(F.col("elapsed_minutes").isNull() | (F.col("elapsed_minutes") <= 0)).count() == 0
