@@ -105,5 +105,5 @@ def kendall_pairs(df: DataFrame, columns: Sequence[str], strips: int = STRIPS) -
     found = joined.select(
         "x", "y", "n", "cells", "concordant", "discordant", F.col("pairs_x").alias("tied_x"), F.col("pairs_y").alias("tied_y"),
         F.when(varied, tau).alias("kendall_tau"), F.when(varied & (spread > 0), surplus / F.sqrt(spread)).alias("z"),
-    )
+    )
     return found.withColumn("p_value", F.when(F.col("z").isNotNull(), normal_two_sided_p("z")))

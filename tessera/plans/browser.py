@@ -169,7 +169,7 @@ def browser_title_terms(spark: SparkSession, data_dir: str, n: int = 100, stop_w
     anti-join, so their number never has to fit in memory.
     """
     stop_words = list(stop_words if stop_words is not None else text.ENGLISH_STOP_WORDS)
-    v = visits(spark, data_dir)
+    v = parse_visits(load_browser_visits(spark, data_dir))
     words = v.where(F.col("title").isNotNull()).select(F.explode(text.letter_words("title")).alias("word"))
     words = words.where((F.length("word") > 1) & ~F.col("word").isin(stop_words))
     labels = v.select(F.explode(F.split("netloc", r"\.")).alias("word")).distinct()

@@ -497,23 +497,23 @@ def plays_sample(spark: SparkSession, data_dir: str, n: int = 1000, seed: int =
     )
 
 
-def artist_reach_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def artist_reach_approx(spark: SparkSession, data_dir: str, log2_size: int = 14) -> DataFrame:
     """Approximate distinct tracks and listening days per artist and year.
 
-    HyperLogLog sketches merge map-side, so a hot artist never gathers its
-    values in one place; only the play count needs the distinct rows.
+    HyperLogLog sketches merge map-side, so a hot artist never gathers its values in one
+    place; only the play count needs the distinct rows. A sketch holds the first values
+    one by one, so small counts are exact.
     """
     p = load_plays(spark, data_dir).where(F.col("artist_name").isNotNull() & F.col("track_uri").isNotNull())
-    p = p.withColumn("t", timefn.utc_wall_clock("ts"))
     keys = [F.year("t").alias("year"), "artist_name"]
-    sketches = p.groupBy(*keys).agg(
-        F.approx_count_distinct("track_uri", rsd).alias("approx_tracks"),
-        F.approx_count_distinct(F.to_date("t"), rsd).alias("approx_days"),
-    )
-    exact = distinct_plays(load_plays(spark, data_dir)).where(
-        F.col("artist_name").isNotNull() & F.col("track_uri").isNotNull()
+
+    def estimate(value) -> F.Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(value, log2_size))
+
+    sketches = p.withColumn("t", timefn.utc_wall_clock("ts")).groupBy(*keys).agg(
+        estimate("track_uri").alias("approx_tracks"), estimate(F.unix_date(F.to_date("t"))).alias("approx_days")
     )
-    exact = exact.withColumn("t", timefn.utc_wall_clock("ts")).groupBy(*keys).agg(F.count(F.lit(1)).alias("plays"))
+    exact = distinct_plays(p).withColumn("t", timefn.utc_wall_clock("ts")).groupBy(*keys).agg(F.count(F.lit(1)).alias("plays"))
     return sketches.join(exact, ["year", "artist_name"]).select(
         F.col("year").cast("int"), "artist_name", "approx_tracks", "approx_days", "plays"
     )

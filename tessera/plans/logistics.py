@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import stats
-from tessera.session import read_table
+from tessera.operators.quantile_models import boost_quantile, fit_quantile_lines, pinball_loss
+from tessera.session import read_table, store_path, write_table
 
 LEG = ["trip_uuid", "source_center", "destination_center"]
 SEGMENT_FIELDS = ["segment_actual_time", "segment_osrm_time", "segment_osrm_distance"]
@@ -42,9 +43,8 @@ def segment_running_totals(segments: DataFrame) -> DataFrame:
     )
 
 
-def leg_rollup(segments: DataFrame) -> DataFrame:
+def leg_rollup(side: DataFrame) -> DataFrame:
     """One row per leg: running totals and cumulative fields at its last segment."""
-    side = segment_running_totals(segments)
     last = F.max_by(
         F.struct(*[F.col(f"{c}_running").alias(c) for c in SEGMENT_FIELDS], *CUMULATIVE_FIELDS),
         F.col("segment_no"),
@@ -59,9 +59,8 @@ def leg_rollup(segments: DataFrame) -> DataFrame:
     return legs.select(*LEG, "trip_creation_time", "route_type", "start_scan_to_end_scan", "segments", "_last.*")
 
 
-def trip_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def sum_legs(legs: DataFrame) -> DataFrame:
     """One row per trip: leg values summed, with leg and segment counts."""
-    legs = leg_rollup(read_shipments(spark, data_dir))
     fields = ["start_scan_to_end_scan", *CUMULATIVE_FIELDS, *SEGMENT_FIELDS]
     return legs.groupBy("trip_uuid").agg(
         F.first("trip_creation_time").alias("trip_creation_time"),
@@ -72,6 +71,13 @@ def trip_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trip_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips with the sums of their legs. The running totals of all segments are stored
+    as a table beside it."""
+    running = segment_running_totals(read_shipments(spark, data_dir))
+    return sum_legs(leg_rollup(write_table(running, store_path(spark, "tables", "segment_running_totals", data_dir=data_dir))))
+
+
 def hub_parts(name: str, prefix: str) -> list[F.Column]:
     """City, place, code and state of a hub name such as ``City_Place_Code (State)``;
     what is missing is null."""
@@ -92,7 +98,8 @@ def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_paired_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paired t test of trip actual time against the routing engine's estimate."""
-    return stats.paired_t_test(trip_rollup(spark, data_dir), "actual_time", "osrm_time")
+    trips = sum_legs(leg_rollup(segment_running_totals(read_shipments(spark, data_dir))))
+    return stats.paired_t_test(trips, "actual_time", "osrm_time")
 
 
 def shipment_correlation_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +138,70 @@ def shipment_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BAND = (0.2, 0.8)
+
+
+def shipment_quantile_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that a fifth and four fifths of all segment times stay below, by estimated time."""
+    rows = timed_segments(spark, data_dir)
+    y = F.col("segment_actual_time")
+    results = None
+    for line in fit_quantile_lines(rows, "segment_osrm_time", "segment_actual_time", BAND):
+        fit = F.lit(line.intercept).cast("double") + F.lit(line.slope).cast("double") * F.col("segment_osrm_time")
+        result = rows.agg(F.avg(pinball_loss(y, fit, line.q)).alias("loss"), F.avg((y <= fit).cast("int")).alias("coverage")).select(
+            F.lit(line.q).alias("q"), F.lit(line.intercept).cast("double").alias("intercept"), F.lit(line.slope).cast("double").alias("slope"),
+            "loss", "coverage",
+        )
+        results = result if results is None else results.unionByName(result)
+    return results
+
+
+def timed_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_shipments(spark, data_dir).dropna(subset=["segment_actual_time", "segment_osrm_time"])
+
+
+def shipment_prediction_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every segment with the range its time was expected in, and how far it missed the bounds."""
+    rows = timed_segments(spark, data_dir)
+    lines = fit_quantile_lines(rows, "segment_osrm_time", "segment_actual_time", BAND)
+    lower, upper = [
+        F.lit(line.intercept).cast("double") + F.lit(line.slope).cast("double") * F.col("segment_osrm_time") for line in lines
+    ]
+    y = F.col("segment_actual_time")
+    banded = rows.select(*LEG, "cutoff_timestamp", y, lower.alias("lower"), upper.alias("upper"))
+    return banded.select(
+        *LEG, "cutoff_timestamp", "lower", "upper",
+        ((F.col("lower") + F.col("upper")) / 2).alias("midpoint"),
+        (F.col("upper") - F.col("lower")).alias("width"),
+        y.between(F.col("lower"), F.col("upper")).alias("inside"),
+        pinball_loss(y, F.col("lower"), BAND[0]).alias("loss_lower"),
+        pinball_loss(y, F.col("upper"), BAND[1]).alias("loss_upper"),
+    )
+
+
+def shipment_quantile_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees for both bounds of the band, fitted on the training segments and
+    measured on the test segments."""
+    from pyspark.ml.feature import VectorAssembler
+
+    inputs = ["segment_osrm_time", "segment_osrm_distance", "by_truck"]
+    y = F.col("segment_actual_time")
+    rows = read_shipments(spark, data_dir).where(F.col("data").isin("training", "test")).select(
+        (F.col("data") == "training").alias("training"), "segment_actual_time", *inputs[:2],
+        F.coalesce((F.col("route_type") == "FTL").cast("double"), F.lit(0.5)).alias("by_truck"),
+    ).dropna()
+    rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows).drop(*inputs)
+    results = None
+    for q in BAND:
+        test = boost_quantile(rows, "features", "segment_actual_time", "training", q).where(~F.col("training"))
+        result = test.agg(
+            F.count(F.lit(1)).alias("test_rows"), F.avg((y <= F.col("fit")).cast("int")).alias("coverage"),
+            F.avg(pinball_loss(y, F.col("fit"), q)).alias("loss"),
+        ).select(F.lit(q).alias("q"), "test_rows", "coverage", "loss")
+        results = result if results is None else results.unionByName(result)
+    return results
+
+
 # ---------------------------------------------------------------- reference SQL
 
 TRIP_ROLLUP_SQL = """

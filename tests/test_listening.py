@@ -27,3 +27,19 @@ CASES = [
 def test_matches_sql(spark, job, sql, folder):
     d = data_dir(folder)
     assert_same_rows(job(spark, d), duckdb_rows(sql, d))
+
+
+def test_small_counts_of_artist_reach_are_exact(spark):
+    folder = data_dir("sf0.01")
+    exact = duckdb_rows(
+        """SELECT year(CAST(replace(ts, 'Z', '') AS TIMESTAMP)) AS year, artist_name, count(DISTINCT track_uri) AS tracks,
+                  count(DISTINCT left(ts, 10)) AS days, count(*) AS plays FROM (SELECT DISTINCT * FROM plays)
+           WHERE artist_name IS NOT NULL AND track_uri IS NOT NULL GROUP BY ALL""",
+        folder,
+    )
+    got = L.artist_reach_approx(spark, folder).toPandas().merge(exact, on=["year", "artist_name"], suffixes=("", "_exact"))
+    assert len(got) == len(exact) and (got["plays"] == got["plays_exact"]).all()
+    for estimate, true in (("approx_tracks", "tracks"), ("approx_days", "days")):
+        small = got[got[true] <= 10]
+        assert (small[estimate] == small[true]).all()
+        assert (abs(got[estimate] / got[true] - 1) <= 0.05).mean() >= 0.95

@@ -59,7 +59,7 @@ def test_trip_features(spark):
     names = spark.createDataFrame([("A_B_C (D E)",), ("A (S)",), ("A_B",), (None,)], "n string")
     assert [tuple(r) for r in names.select(*L.hub_parts("n", "src")).collect()] == [
         ("A", "B", "C", "D E"), ("A", None, None, "S"), ("A", "B", None, None), (None,) * 4,
-    ]
+    ]
     got = L.trip_features(spark, data_dir("sf0.01"))
     rows = L.read_shipments(spark, data_dir("sf0.01"))
     assert got.count() == rows.select(*L.LEG).distinct().count()
