@@ -34,7 +34,7 @@ _SCRIPT_OF = np.full(256, 8)
 for _name, _first, _last in (
     (0, 0x41, 0x5A), (0, 0x61, 0x7A), (0, 0xC3, 0xC9), (1, 0xCD, 0xCF), (2, 0xD0, 0xD3), (3, 0xD6, 0xD7),
     (4, 0xD8, 0xDB), (5, 0xE0, 0xE0), (6, 0xE3, 0xE9), (7, 0xEA, 0xED),
-):
+):
     _SCRIPT_OF[_first : _last + 1] = _name
 
 

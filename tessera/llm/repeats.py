@@ -211,7 +211,7 @@ def _runs(targets: int):
                 pa.array([high[low]], pa.int32()), pa.array([shared], pa.list_(pa.int32())), pa.array([rests], pa.list_(pa.binary())),
                 pa.array([[entry[1] for entry in part]], pa.list_(pa.binary())),
                 pa.array([[entry[2] for entry in part]], pa.list_(pa.int64())), pa.array([[entry[3] for entry in part]], pa.list_(pa.int64())),
-            ]
+            ]
             yield pa.record_batch(columns, ["target", "shared", "rests", "before", "docs", "places"])
 
     return run

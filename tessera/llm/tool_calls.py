@@ -29,7 +29,7 @@ KEY = ["conv_id", "call_id"]
 TYPES = {
     "string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|FLOAT|DECIMAL.*", "boolean": "BOOLEAN",
     "array": "ARRAY<.*", "object": "OBJECT<.*",
-}
+}
 
 
 def _has_type(value: Column, wanted: Column) -> Column:

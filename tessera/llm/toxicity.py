@@ -29,7 +29,7 @@ IDENTITY_TERMS = (
     ("frauen", "männer"), ("muslime", "christen", "juden"), ("schwarze", "weiße"), ("ausländer", "inländer"),
     ("femmes", "hommes"), ("musulmans", "chrétiens", "juifs"), ("noirs", "blancs"), ("étrangers", "français"),
     ("mujeres", "hombres"), ("musulmanes", "cristianos", "judíos"), ("negros", "blancos"), ("extranjeros", "españoles"),
-)
+)
 _SWAP = {term: row[(i + 1) % len(row)] for row in IDENTITY_TERMS for i, term in enumerate(row)}
 _MENTION = re.compile(r"\b(" + "|".join(map(re.escape, sorted(_SWAP, key=len, reverse=True))) + r")\b", re.IGNORECASE)
 

@@ -35,7 +35,7 @@ def rows():
         base, base.upper(), base + " tail", base.replace(" ", " x ", 1), None, "", "   \n\t", "one two", "One  two",
         words(3, 30_000), passage + "\n" + words(4, 80), words(5, 90) + "\n" + passage, "same line\nsame line\nsame line",
         "wide　 space  and <|endoftext|> here", "The " * 700, words(6, 120) + " " + words(6, 120), words(7, 120), words(7, 118),
-    ]
+    ]
     found = [(i, text, "en" if i % 2 else None, [None, "a", "b"][i % 3], 0, "g", 1) for i, text in enumerate(texts)]
     return found + [(100 + i, words(100 + i, 70), "en", "a", 0, "g", 1) for i in range(20)]
 
@@ -161,7 +161,7 @@ def test_mix_meets_targets(spark, nothing, repeated):
     assert sorted(map(str, found.collect())) == sorted(map(str, again.collect()))
     sources = found.groupBy("source").agg(
         F.first("source_size").alias("size"), F.first("target").alias("target"), F.sum(F.col("copies") * F.col("size")).alias("taken"), F.max("copies").alias("most")
-    ).toPandas()
+    ).toPandas()
     assert abs(sources["target"].sum() - 1.5 * sources["size"].sum()) < 1e-6 * sources["size"].sum()
     assert (sources["target"] <= 2 * sources["size"] + 1e-6).all() and sources["most"].max() <= 2
     assert ((sources["taken"] - sources["target"]).abs() <= 0.01 * sources["target"]).all()
@@ -231,7 +231,7 @@ def test_licences(spark, nothing):
     found = licences.recognise_licences(spark.createDataFrame(made, "doc_id long, text string"))
     assert {r["doc_id"]: r["licences"] for r in found.collect()} == {
         1: ["BSD-2-Clause"], 2: ["BSD-3-Clause"], 3: ["MIT"], 4: [], 5: [], 6: ["CC-BY-NC-4.0", "all rights reserved"],
-    }
+    }
     assert licences.recognise_licences(nothing).count() == 0
 
 
@@ -250,6 +250,6 @@ def test_tool_calls(spark):
     assert {i: (r["level"], r["problems"]) for i, r in found.items()} == {
         "a": (0, []), "b": (1, []), "c": (None, ["cyclic reference"]), "d": (None, ["cyclic reference"]),
         "e": (0, ["no result", "unknown reference: q", "wrong type: x", "unexpected: z"]),
-    }
+    }
     assert found["b"]["message"] == '{"arguments":{"x":1,"y":"${a}"},"id":"b","name":"f","result":"rb"}'
     assert tool_calls.link_tool_calls(spark.createDataFrame([], schema), tools).count() == 0
