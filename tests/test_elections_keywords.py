@@ -35,9 +35,7 @@ def test_validated_join_rejects_repeated_keys(spark):
 @pytest.mark.parametrize("folder", ["sf0.01"])
 def test_validated_join_matches_winners(spark, folder):
     d = data_dir(folder)
-    try:
-        out = E.constituency_validated_join(spark, d).toPandas()
-    except E.DuplicateKeyError:
-        return
+    out = E.constituency_validated_join(spark, d).toPandas()
+    assert len(out) == E.latest_winners(E.load_votes(spark, d)).count()
     assert out["pc_no"].is_unique
     assert out["party"].notna().all()
