@@ -30,12 +30,21 @@ from tessera.session import ensure_checkpoint_dir, read_table
 
 SHINGLE_WORDS = 5
 PLACES = 128
-BANDS = 21
-ROWS = 6
+MISSED = 1e-4
 PERCENT = 85
+CORPUS_PERCENT = 80
 BLOCK = 128
 
 
+def banding(percent: int) -> tuple[int, int]:
+    """Bands of a signature and the places in each: the longest bands, which give the
+    fewest candidates, that miss at most ``MISSED`` of the pairs at this similarity."""
+    similarity = percent / 100
+    fitting = (rows for rows in range(1, PLACES + 1) if (1 - similarity**rows) ** (PLACES // rows) <= MISSED)
+    rows = max(fitting, default=1)
+    return PLACES // rows, rows
+
+
 def super_minhash(hashes: np.ndarray, owner: np.ndarray, n: int, places: int = PLACES) -> np.ndarray:
     """Signatures of ``n`` sets given as element hashes with the sorted index of their
     set. ``places`` is a power of two. Empty sets keep the largest value everywhere.
@@ -81,21 +90,24 @@ def _sum_by(owner: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     return np.diff(sums[np.searchsorted(owner, np.arange(n + 1))])
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    odd = np.arange(1, 2 * ROWS, 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    for batch in batches:
-        for piece in pieces(batch, "text"):
-            n = piece.num_rows
-            hashes, owner = shingle_sets(piece.column("text"))
-            sizes = np.bincount(owner, minlength=n)
-            # Two sums over the set stand for the set: equal sets are one document from here on.
-            same = [_sum_by(owner, mix(hashes ^ np.uint64(seed)), n).view(np.int64) for seed in (1, 2)]
-            bands = super_minhash(hashes, owner, n)[:, : BANDS * ROWS].reshape(n, BANDS, ROWS)
-            keys = mix((bands * odd).sum(2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, n * BANDS + 1, BANDS), pa.int32()), pa.array(keys.ravel()))
-            yield pa.record_batch(
-                [piece.column("doc_id"), *map(pa.array, (sizes, *same)), lists], ["doc_id", "n_shingles", "set_a", "set_b", "keys"]
-            )
+def _sign(bands: int, rows: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        odd = np.arange(1, 2 * rows, 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        for batch in batches:
+            for piece in pieces(batch, "text"):
+                n = piece.num_rows
+                hashes, owner = shingle_sets(piece.column("text"))
+                sizes = np.bincount(owner, minlength=n)
+                # Two sums over the set stand for the set: equal sets are one document from here on.
+                same = [_sum_by(owner, mix(hashes ^ np.uint64(seed)), n).view(np.int64) for seed in (1, 2)]
+                places = super_minhash(hashes, owner, n)[:, : bands * rows].reshape(n, bands, rows)
+                keys = mix((places * odd).sum(2, dtype=np.uint64) + np.arange(bands, dtype=np.uint64)).view(np.int64)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, n * bands + 1, bands), pa.int32()), pa.array(keys.ravel()))
+                yield pa.record_batch(
+                    [piece.column("doc_id"), *map(pa.array, (sizes, *same)), lists], ["doc_id", "n_shingles", "set_a", "set_b", "keys"]
+                )
+
+    return run
 
 
 def _links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -175,7 +187,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
-    signed = texts.mapInArrow(_sign, "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>").checkpoint()
+    signing = _sign(*banding(percent))
+    signed = texts.mapInArrow(signing, "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>").checkpoint()
     named = signed.where("n_shingles > 0 and doc_id is not null")
     groups = named.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first_id"))
     alone = groups.select(F.col("first_id").alias("doc_id")).distinct()
@@ -209,9 +222,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, percent: int = CORPUS_PERCENT) -> DataFrame:
     """The input rows whose document is the first of its group, with all columns."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept_id"))
+    kept = near_duplicates(docs, percent).where("kept").select(F.col("doc_id").alias("_kept_id"))
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
 
 

@@ -97,6 +97,20 @@ def test_large_group_of_near_copies_is_compared_in_blocks(spark):
     assert found.agg(F.count_distinct("component_id"), F.min("component_id")).first() == (1, 0)
 
 
+def test_corpus_drops_documents_that_share_four_fifths(spark):
+    made = []
+    for i in range(20):
+        base = words(1000 + i, 300).split()
+        changed = [f"new{at}" if at % 50 == 25 else word for at, word in enumerate(base)]
+        made += [(2 * i, " ".join(base)), (2 * i + 1, " ".join(changed))]
+        a, b = ({tuple(t[at : at + 5]) for at in range(296)} for t in (base, changed))
+        assert 0.8 <= len(a & b) / len(a | b) < 0.85
+    pairs = spark.createDataFrame(made, "doc_id long, text string")
+    assert {r["doc_id"] for r in near_dedup.drop_near_copies(pairs).collect()} == set(range(0, 40, 2))
+    assert near_dedup.near_duplicates(pairs).where("kept").count() == 40
+    assert (near_dedup.banding(80), near_dedup.banding(85)) == ((25, 5), (21, 6))
+
+
 def test_connected_components_of_a_long_path(spark):
     path = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = connected_components(path.union(spark.createDataFrame([(500, 400), (7, 7)], "a long, b long")))
