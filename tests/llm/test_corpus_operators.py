@@ -249,6 +249,16 @@ def test_licences(spark, nothing):
     assert licences.recognise_licences(nothing).count() == 0
 
 
+def test_every_licence_is_found_in_its_own_text(spark):
+    made = [(name, text) for name, text in licences.SENTENCES.items()]
+    found = spark.createDataFrame(made, "name string, text string").select("name", licences.sentence_ids("text").alias("ids"))
+    assert [r["name"] for r in found.collect() if r["ids"] != [r["name"]]] == []
+    made = [(i, " ".join(licences.SENTENCES[name] for name in of)) for i, (_, of) in enumerate(licences.RULES)]
+    gpl = "This program is free software: " + licences.SENTENCES["gpl-grant-3"]
+    found = licences.recognise_licences(spark.createDataFrame([*made, (-1, gpl)], "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["licences"] for r in found} == {-1: ["GPL-3.0-or-later"]} | {i: [name] for i, (name, _) in enumerate(licences.RULES)}
+
+
 def test_tool_calls(spark):
     # Made-up transcript: b uses a, c and d use each other, e is wrong in every way.
     calls = """{"tool_calls":[{"id":"b","name":"f","arguments":{"y":"${a}","x":1}},{"id":"a","name":"f","arguments":{"x":2}},
