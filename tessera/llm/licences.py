@@ -69,6 +69,10 @@ RULES = (
 # A sentence ends at a full stop, colon, exclamation or question mark before a space
 # that does not follow a lone "v.".
 _END = r"(?<=[.:!?])(?<!\bv\.)\s+"
+# A line without words parts paragraphs.
+_GAP = r"\n[^\w\n]*(?=\n)"
+# The number or letter of a list item, as in "1)" or "(a)".
+_ITEM = r"^\W*\w{1,3}\)\s+"
 
 
 def _letters(text: str) -> str:
@@ -95,25 +99,34 @@ def _cue(sentences: Mapping[str, str]) -> str:
 def sentence_ids(text, sentences: Mapping[str, str] = SENTENCES) -> Column:
     """Identifiers of the known sentences of a text, in order.
 
-    Lines are cut into sentences as they stand; where a text names no known sentence
-    that way, its lines are joined first, which finds sentences wrapped over lines.
+    A known sentence may stand on one line, or begin on one line and end on a later one.
+    It ends with its line or as sentences do. Marks of comments and lists do not matter.
     """
     text = F.coalesce(F.col(text).cast("string"), F.lit(""))
     known = F.create_map(*[F.lit(x) for name, s in sentences.items() for x in (_letters(s), name)])
     cue = _cue(sentences)
+    # Each line has a word at least, so no known sentence covers more lines than this.
+    most = max(len(_letters(s).split()) for s in sentences.values())
 
-    def found(parts: Column) -> Column:
-        hits = F.transform(F.filter(parts, lambda s: s.rlike(cue)), lambda s: F.element_at(known, _normalise(s)))
-        return F.filter(hits, lambda name: name.isNotNull())
-
-    by_line = found(F.split(text, rf"\n+|{_END}"))
-    # Comment marks and numbers at the start of wrapped lines are not part of the
-    # sentence; a line without words parts paragraphs, here with a form feed.
-    parted = F.regexp_replace(text, r"\n[ \t\r#*/;]*(?=\n)", "\f")
-    joined = F.regexp_replace(parted, r"[ \t\r]*\n[ \t#*/;]*(?:\d+\.\s+)?", " ")
-    wrapped = found(F.split(joined, rf"\f|{_END}"))
-    nothing = F.array().cast("array<string>")
-    return F.when(~text.rlike(cue), nothing).when(F.size(wrapped) > F.size(by_line), wrapped).otherwise(by_line)
+    def in_lines(lines: Column) -> Column:
+        """What begins at each line: a sentence that ends with the last line, or the line."""
+
+        def begins(line: Column, i: Column) -> Column:
+            left = F.size(lines) - i
+            return F.coalesce(
+                F.when(left <= most, F.element_at(known, F.array_join(F.slice(lines, i + 1, left), " "))), F.element_at(known, line)
+            )
+
+        return F.transform(lines, begins)
+
+    def in_sentence(sentence: Column) -> Column:
+        lines = F.filter(F.transform(F.split(F.regexp_replace(sentence, _ITEM, ""), "\n"), _normalise), lambda line: line != "")
+        # The array of one element names the lines, so that they are made once.
+        return F.flatten(F.transform(F.array(lines), in_lines))
+
+    parts = F.filter(F.split(text, rf"{_GAP}|{_END}"), lambda s: s.rlike(cue))
+    found = F.filter(F.flatten(F.transform(parts, in_sentence)), lambda name: name.isNotNull())
+    return F.when(text.rlike(cue), found).otherwise(F.array().cast("array<string>"))
 
 
 def matched_licences(ids, rules: Sequence[tuple[str, Sequence[str]]] = RULES) -> Column:

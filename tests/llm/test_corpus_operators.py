@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -259,6 +260,26 @@ def test_every_licence_is_found_in_its_own_text(spark):
     assert {r["doc_id"]: r["licences"] for r in found} == {-1: ["GPL-3.0-or-later"]} | {i: [name] for i, (name, _) in enumerate(licences.RULES)}
 
 
+def test_licences_on_lines_and_wrapped_over_lines_are_both_found(spark):
+    def wrapped(name: str, width: int = 60, mark: str = "") -> str:
+        return textwrap.fill(
+            licences.SENTENCES[name], width, initial_indent=mark, subsequent_indent=mark, break_long_words=False
+        )
+
+    # Made-up headers.
+    head = "Copyright (c) 2015 X\nAll rights reserved.\n"
+    made = {
+        "ISC": head + "\n" + wrapped("isc-grant"), "MPL-2.0": head + "\n" + wrapped("mpl-notice", 40),
+        "GPL-2.0-or-later": "# " + head.replace("\n", "\n# ") + "\n" + wrapped("gpl-grant-2", 30, "# "),
+        "MIT": head + wrapped("mit-grant") + "\n\n" + wrapped("mit-notice", 50),
+    }
+    found = licences.recognise_licences(spark.createDataFrame(list(enumerate(made.values())), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["licences"] for r in found} == {i: [name, "all rights reserved"] for i, name in enumerate(made)}
+    made = [(name, wrapped(name, width, mark)) for name in licences.SENTENCES for width, mark in ((20, ""), (70, " * "), (50, "// "))]
+    found = spark.createDataFrame(made, "name string, text string").select("name", licences.sentence_ids("text").alias("ids"))
+    assert [r["name"] for r in found.collect() if r["ids"] != [r["name"]]] == []
+
+
 def test_tool_calls(spark):
     # Made-up transcript: b uses a, c and d use each other, e is wrong in every way.
     calls = """{"tool_calls":[{"id":"b","name":"f","arguments":{"y":"${a}","x":1}},{"id":"a","name":"f","arguments":{"x":2}},
