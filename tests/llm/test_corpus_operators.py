@@ -255,7 +255,7 @@ def test_every_licence_is_found_in_its_own_text(spark):
     found = spark.createDataFrame(made, "name string, text string").select("name", licences.sentence_ids("text").alias("ids"))
     assert [r["name"] for r in found.collect() if r["ids"] != [r["name"]]] == []
     made = [(i, " ".join(licences.SENTENCES[name] for name in of)) for i, (_, of) in enumerate(licences.RULES)]
-    gpl = "This program is free software: " + licences.SENTENCES["gpl-grant-3"]
+    gpl = "This program is free software: " + licences.SENTENCES["gpl-3.0-or-later-grant-0"]
     found = licences.recognise_licences(spark.createDataFrame([*made, (-1, gpl)], "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["licences"] for r in found} == {-1: ["GPL-3.0-or-later"]} | {i: [name] for i, (name, _) in enumerate(licences.RULES)}
 
@@ -263,21 +263,41 @@ def test_every_licence_is_found_in_its_own_text(spark):
 def test_licences_on_lines_and_wrapped_over_lines_are_both_found(spark):
     def wrapped(name: str, width: int = 60, mark: str = "") -> str:
         return textwrap.fill(
-            licences.SENTENCES[name], width, initial_indent=mark, subsequent_indent=mark, break_long_words=False
+            licences.SENTENCES[name], width, initial_indent=mark, subsequent_indent=mark, break_long_words=False, break_on_hyphens=False
         )
 
     # Made-up headers.
     head = "Copyright (c) 2015 X\nAll rights reserved.\n"
     made = {
         "ISC": head + "\n" + wrapped("isc-grant"), "MPL-2.0": head + "\n" + wrapped("mpl-notice", 40),
-        "GPL-2.0-or-later": "# " + head.replace("\n", "\n# ") + "\n" + wrapped("gpl-grant-2", 30, "# "),
+        "GPL-2.0-or-later": "# " + head.replace("\n", "\n# ") + "\n" + wrapped("gpl-2.0-or-later-grant-0", 30, "# "),
         "MIT": head + wrapped("mit-grant") + "\n\n" + wrapped("mit-notice", 50),
     }
     found = licences.recognise_licences(spark.createDataFrame(list(enumerate(made.values())), "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["licences"] for r in found} == {i: [name, "all rights reserved"] for i, name in enumerate(made)}
     made = [(name, wrapped(name, width, mark)) for name in licences.SENTENCES for width, mark in ((20, ""), (70, " * "), (50, "// "))]
     found = spark.createDataFrame(made, "name string, text string").select("name", licences.sentence_ids("text").alias("ids"))
-    assert [r["name"] for r in found.collect() if r["ids"] != [r["name"]]] == []
+    assert [tuple(r) for r in found.collect() if r["ids"] != [r["name"]]] == []
+
+
+def test_licence_notices_in_other_words(spark):
+    made = {
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "Distributed under the MIT License.": ["MIT"],
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "Nothing here is licensed under the MIT License.": [],
+        "/* SPDX-License-Identifier: GPL-2.0+ */\nint x;": ["GPL-2.0-or-later"],
+        "The code is released under the terms of the Apache 2.0 licence.": ["Apache-2.0"],
+        "Foo is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+        "published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.": ["LGPL-2.1-or-later"],
+        "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License v2.0\n"
+        "which accompanies this distribution.": ["EPL-2.0"],
+        "Published under a Creative Commons Attribution-Non-Commercial 3.0 Unported License.": ["CC-BY-NC-3.0"],
+        " ".join(licences.SENTENCES[f"bsd-{part}"] for part in ("grant", "source", "binary", "names")).replace("the copyright holder", "Foo"): ["BSD-3-Clause"],
+        "He worked under the version of events that we know.": [],
+    }
+    found = licences.recognise_licences(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["licences"] for r in found} == dict(enumerate(made.values()))
 
 
 def test_tool_calls(spark):
