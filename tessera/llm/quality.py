@@ -23,6 +23,8 @@ from tessera.session import read_table
 
 DICTIONARY_BYTES = 1 << 19
 SNIPPET_BYTES = 300
+# A frame refers to its dictionary only within its window of about 512 KB.
+PIECE_BYTES = 1 << 17
 LEVEL = -1
 LABELLED_PER_CLASS = 4000
 KEEP_FROM = 0.3
@@ -87,11 +89,16 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
+def compressed_size(text: bytes, compressor: zstandard.ZstdCompressor) -> int:
+    """Size of a text compressed in pieces, so that the dictionary serves all of it."""
+    return sum(len(compressor.compress(text[at : at + PIECE_BYTES])) for at in range(0, max(len(text), 1), PIECE_BYTES))
+
+
 def measures(texts: list[bytes], compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
     """Normalised size difference, both compression ratios, log length, and the
     difference weighted by log length, for each text."""
     good, bad = compressors
-    sizes = np.array([(len(good.compress(t)), len(bad.compress(t)), len(t)) for t in texts], float).reshape(-1, 3)
+    sizes = np.array([(compressed_size(t, good), compressed_size(t, bad), len(t)) for t in texts], float).reshape(-1, 3)
     difference = (sizes[:, 1] - sizes[:, 0]) / (sizes[:, 0] + sizes[:, 1])
     long = np.log1p(sizes[:, 2])
     return np.column_stack([difference, sizes[:, 0] / (sizes[:, 2] + 1), sizes[:, 1] / (sizes[:, 2] + 1), long, difference * long])

@@ -8,6 +8,7 @@ import textwrap
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -211,6 +212,19 @@ def test_quality_separates_held_out_texts(docs, nothing):
     assert quality.fit_quality([b"x"], [1]).score([b"", b"y"]).tolist() == [1.0, 1.0]
 
 
+def test_quality_of_a_long_text_rests_on_all_of_it():
+    good, bad = (words(seed, 60_000).encode()[: quality.DICTIONARY_BYTES // 2] for seed in (50, 51))
+    nothing = np.zeros(0)
+    compressors = quality.QualityModel(good, bad, nothing, nothing, nothing, 0.5).compressors()
+    # Made-up texts: 2 MB like neither dictionary, then 20 KB like one of them.
+    start = words(52, 400_000).encode()[: 1 << 21]
+    plain, like_good, like_bad = (
+        quality.compressed_size(start + end, compressors[0]) - quality.compressed_size(start + end, compressors[1])
+        for end in (b"", good[-20_000:], bad[-20_000:])
+    )
+    assert like_good - plain < -5_000 and like_bad - plain > 5_000
+
+
 def test_swapped_groups_do_not_change_toxicity(docs, nothing):
     # In the made-up training texts one group is mentioned in toxic texts only.
     toxic = [words(i, 20) + (" muslims" if i % 2 else "") + " blorgs" for i in range(200)]
