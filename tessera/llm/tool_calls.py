@@ -56,24 +56,59 @@ def _results(messages: DataFrame) -> DataFrame:
     )
 
 
+def _chains(single: DataFrame) -> DataFrame:
+    """For calls that use one other (conv_id, call_id, next): the first call down the chain
+    that does not, its distance, and whether there is none because the chain runs in a
+    circle. Every round doubles the distance seen."""
+    chains, before = single.select(*KEY, "next", F.lit(1).cast("long").alias("distance"), F.lit(False).alias("endless")), -1
+    while True:
+        ahead = chains.select("conv_id", F.col("call_id").alias("next"), F.col("next").alias("after"), F.col("distance").alias("more"))
+        chains = chains.join(ahead, ["conv_id", "next"], "left").select(
+            *KEY, F.coalesce("after", "next").alias("next"), (F.col("distance") + F.coalesce("more", F.lit(0))).alias("distance"),
+            F.col("after").isNotNull().alias("endless"),
+        ).checkpoint()
+        going_on = chains.where("endless").count()
+        # As long as a chain with an end goes on, every round finishes some of its calls.
+        if going_on in (0, before):
+            return chains
+        before = going_on
+
+
 def call_levels(uses: DataFrame) -> DataFrame:
     """Levels of calls that use others, from rows (conv_id, call_id, used): one more
     than the highest level used, where calls without a row have level 0. Calls on or
-    behind a cycle get none. Takes one round per level; each is stored."""
+    behind a cycle get none. Chains of calls that use one other each are passed in a few
+    rounds, however long; calls that use several take one round per level among them."""
     ensure_checkpoint_dir(uses.sparkSession)
-    open_uses = uses.distinct().checkpoint()
-    waiting = open_uses.select(*KEY).distinct()
-    levels, level, count = waiting.limit(0).withColumn("level", F.lit(0)), 1, open_uses.count()
-    while count:
-        used = waiting.select("conv_id", F.col("call_id").alias("used"))
-        still = open_uses.join(used, ["conv_id", "used"], "left_semi").select(*KEY, "used").checkpoint()
-        blocked = still.select(*KEY).distinct()
-        levels = levels.unionByName(waiting.join(blocked, KEY, "left_anti").withColumn("level", F.lit(level)))
-        left = still.count()
-        if left == count:
+    uses = uses.distinct().checkpoint()
+    counts = uses.groupBy(*KEY).agg(F.min("used").alias("next"), F.count(F.lit(1)).alias("n")).checkpoint()
+    chains = _chains(counts.where("n = 1"))
+    forks = counts.where("n > 1").select("conv_id", F.col("call_id").alias("next"), F.lit(True).alias("fork"))
+    down = chains.withColumnRenamed("call_id", "used")
+    waiting = (
+        uses.join(counts.where("n > 1").select(*KEY), KEY, "left_semi")
+        .join(down, ["conv_id", "used"], "left")
+        .select(*KEY, F.coalesce("next", "used").alias("next"), (1 + F.coalesce("distance", F.lit(0))).alias("level"), "endless")
+        .join(forks, ["conv_id", "next"], "left")
+        .select(*KEY, "next", "level", F.coalesce(F.col("endless") | F.col("fork"), "endless", "fork", F.lit(False)).alias("blocked"))
+        .checkpoint()
+    )
+    levels = waiting.limit(0).select(*KEY, "level")
+    while True:
+        ready = waiting.groupBy(*KEY).agg(F.max("level").alias("level"), F.max("blocked").alias("blocked"))
+        ready = ready.where("not blocked").select(*KEY, "level").checkpoint()
+        if ready.isEmpty():
             break
-        open_uses, waiting, count, level = still, blocked, left, level + 1
-    return levels
+        levels = levels.unionByName(ready)
+        reached = ready.select("conv_id", F.col("call_id").alias("next"), F.col("level").alias("below"))
+        waiting = waiting.join(ready, KEY, "left_anti").join(reached, ["conv_id", "next"], "left").select(
+            *KEY, "next", (F.col("level") + F.coalesce("below", F.lit(0))).alias("level"), (F.col("blocked") & F.col("below").isNull()).alias("blocked")
+        ).checkpoint()
+    below = levels.select("conv_id", F.col("call_id").alias("next"), F.col("level").alias("below"))
+    ended = chains.where("not endless").join(forks, ["conv_id", "next"], "left").join(below, ["conv_id", "next"], "left")
+    ended = ended.where("fork is null or below is not null")
+    levels = levels.unionByName(ended.select(*KEY, (F.col("distance") + F.coalesce("below", F.lit(0))).alias("level")))
+    return levels.withColumn("level", F.col("level").cast("int"))
 
 
 def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:

@@ -332,3 +332,15 @@ def test_tool_calls(spark):
     }
     assert found["b"]["message"] == '{"arguments":{"x":1,"y":"${a}"},"id":"b","name":"f","result":"rb"}'
     assert tool_calls.link_tool_calls(spark.createDataFrame([], schema), tools).count() == 0
+
+
+def test_levels_of_long_chains_forks_and_cycles(spark):
+    r = random.Random(3)
+    chain = [(1, str(i), str(i - 1)) for i in range(1, 400)]
+    mixed = [(2, str(i), str(r.randrange(i))) for i in range(1, 60) for _ in range(r.choice((1, 1, 1, 2)))]
+    cycle = [(3, "a", "b"), (3, "b", "a"), (3, "c", "b"), (3, "d", "c"), (3, "d", "e"), (3, "f", "d"), (3, "g", "e"), (3, "h", "h")]
+    want = {}
+    for conv, call, used in chain + sorted(mixed, key=lambda use: int(use[1])):
+        want[conv, call] = max(want.get((conv, call), 0), 1 + want.get((conv, used), 0))
+    found = tool_calls.call_levels(spark.createDataFrame(chain + mixed + cycle, "conv_id long, call_id string, used string"))
+    assert sorted(tuple(row) for row in found.collect()) == sorted((*key, level) for key, level in {**want, (3, "g"): 1}.items())
