@@ -64,6 +64,17 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def byte_level_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """The ids of all ordinary tokens, by their bytes, and of the special ones of a
+    byte-level ``tokenizers`` JSON file."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    special = {entry["content"]: entry["id"] for entry in content["added_tokens"]}
+    values = byte_characters()
+    ranks = {bytes(map(values.__getitem__, token)): i for token, i in content["model"]["vocab"].items() if token not in special}
+    return ranks, special
+
+
 def byte_pair_encoder(path: str) -> Encode:
     """Encoding with a byte-level ``tokenizers`` JSON file, without special tokens
     around the text.
@@ -74,11 +85,7 @@ def byte_pair_encoder(path: str) -> Encode:
     """
     import tiktoken
 
-    with open(path, encoding="utf-8") as file:
-        content = json.load(file)
-    special = {entry["content"]: entry["id"] for entry in content["added_tokens"]}
-    values = byte_characters()
-    ranks = {bytes(map(values.__getitem__, token)): i for token, i in content["model"]["vocab"].items() if token not in special}
+    ranks, special = byte_level_vocabulary(path)
     encoding = tiktoken.Encoding("vocabulary", pat_str=WORD_SPLIT, mergeable_ranks=ranks, special_tokens=special)
     width = np.zeros(max([*ranks.values(), *special.values()]) + 1, np.int64)
     for token, i in ranks.items():
@@ -116,3 +123,38 @@ def sentence_piece_encoder(path: str) -> tuple[Encode, np.ndarray]:
         return np.array([i for ids in found for i in ids], np.int64), np.array([len(ids) for ids in found], np.int64)
 
     return encode, np.array([model.is_byte(i) for i in range(model.get_piece_size())])
+
+
+LONG_TEXT = 200_000
+
+
+def plain_byte_pairs(path: str) -> tuple[Callable[[list[str]], list[list[int]]], dict[int, bytes]]:
+    """Encoding of whole texts with a byte-level ``tokenizers`` JSON file, in which the
+    strings of special tokens are ordinary text; and the bytes of each token."""
+    import tiktoken
+    from tokenizers import Tokenizer
+
+    ranks, _ = byte_level_vocabulary(path)
+    encoding = tiktoken.Encoding("vocabulary", pat_str=WORD_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    # tiktoken is faster, but its stack overflows at some hundred thousand blanks in a row.
+    patient = Tokenizer.from_file(path)
+    patient.encode_special_tokens = True
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [
+            encoding.encode_ordinary(text) if len(text) <= LONG_TEXT else patient.encode(text, add_special_tokens=False).ids
+            for text in texts
+        ]
+
+    return encode, {i: token for token, i in ranks.items()}
+
+
+def plain_sentence_pieces(path: str) -> tuple[Callable[[list[str]], list[list[int]]], dict[int, bytes]]:
+    """Encoding of whole texts with a ``sentencepiece`` model, which puts a space before
+    each, and the bytes of each token."""
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    pieces = {i: model.id_to_piece(i) for i in range(model.get_piece_size())}
+    known = {i: bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("\u2581", " ").encode() for i, piece in pieces.items()}
+    return lambda texts: model.encode(texts, num_threads=1), known
