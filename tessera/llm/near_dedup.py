@@ -11,8 +11,7 @@ stop after the first.
 Bands of the signature find candidates. Buckets with the same members are compared
 once, on the complete shingle sets, and only as many links leave a task as its
 documents need to hang together. Union by smallest id over all links gives the
-groups. Large buckets are cut into blocks and every pair of blocks is compared, so
-no link is lost and no task holds a whole bucket.
+groups.
 """
 
 from __future__ import annotations
@@ -24,16 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.bucket_links import links_in_buckets, shingle_sets
 from tessera.llm.components import connected_components
-from tessera.llm.scan import find_words, lower_ascii, mix, pieces, shingles, text_bytes
+from tessera.llm.scan import mix, pieces
 from tessera.session import ensure_checkpoint_dir, read_table
 
-SHINGLE_WORDS = 5
 PLACES = 128
 MISSED = 1e-4
 PERCENT = 85
 CORPUS_PERCENT = 80
-BLOCK = 128
 
 
 def banding(percent: int) -> tuple[int, int]:
@@ -69,21 +67,6 @@ def super_minhash(hashes: np.ndarray, owner: np.ndarray, n: int, places: int = P
     return signature.reshape(n, places)
 
 
-def _distinct(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((hashes, owner))
-    hashes, owner = hashes[order], owner[order]
-    new = np.ones(len(order), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    return hashes[new], owner[new]
-
-
-def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each text, lower-cased A to Z, as (hashes, owner)."""
-    raw, offsets = text_bytes(texts)
-    found, owner, _ = shingles(find_words(lower_ascii(raw), offsets), size)
-    return _distinct(found, owner)
-
-
 def _sum_by(owner: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values, out=sums[1:])
@@ -110,71 +93,6 @@ def _sign(bands: int, rows: int):
     return run
 
 
-def _links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Pairs (i, j) of similar sets, only as many as connect what is similar."""
-    n = len(sets)
-    sizes = np.array([len(s) for s in sets])
-    order = np.argsort(joined := np.concatenate(sets), kind="stable")
-    owner = np.repeat(np.arange(n), sizes)[order]
-    joined = joined[order]
-    column = np.cumsum(np.r_[False, joined[1:] != joined[:-1]])
-    shared = np.bincount(column)[column] > 1
-    owner, column = owner[shared], column[shared]
-    common = np.zeros((n, n), np.float32)
-    if len(column):
-        column = np.cumsum(np.r_[False, column[1:] != column[:-1]])
-        for low in range(0, int(column[-1]) + 1, 4096):
-            here = slice(*np.searchsorted(column, (low, low + 4096)))
-            matrix = np.zeros((n, 4096), np.float32)
-            matrix[owner[here], column[here] - low] = 1
-            common += matrix @ matrix.T
-    similar = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    links, waiting = [], np.ones(n, bool)
-    for root in range(n):
-        if not waiting[root]:
-            continue
-        waiting[root] = False
-        reached = [root]
-        while reached:
-            i = reached.pop()
-            near = np.flatnonzero(similar[i] & waiting)
-            waiting[near] = False
-            links += [(i, int(j)) for j in near]
-            reached += near.tolist()
-    return links
-
-
-def _compare(percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unit, ids, sets = None, [], []
-
-        def links() -> list[tuple[int, int]]:
-            return [(ids[i], ids[j]) for i, j in _links_within(sets, percent)] if len(ids) > 1 else []
-
-        for batch in batches:
-            found = []
-            for piece in pieces(batch, "text"):
-                hashes, owner = shingle_sets(piece.column("text"))
-                cuts = np.searchsorted(owner, np.arange(piece.num_rows + 1))
-                for i, (key, doc_id) in enumerate(zip(piece.column("unit").to_pylist(), piece.column("doc_id").to_pylist())):
-                    if key != unit:
-                        found += links()
-                        unit, ids, sets = key, [], []
-                    ids.append(doc_id)
-                    sets.append(hashes[cuts[i] : cuts[i + 1]])
-            if found:
-                yield _pairs(found)
-        if found := links():
-            yield _pairs(found)
-
-    return run
-
-
-def _pairs(links: list[tuple[int, int]]) -> pa.RecordBatch:
-    a, b = zip(*links)
-    return pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
-
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id, kept.
 
@@ -192,24 +110,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     named = signed.where("n_shingles > 0 and doc_id is not null")
     groups = named.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first_id"))
     alone = groups.select(F.col("first_id").alias("doc_id")).distinct()
-    banded = named.join(alone, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("band")).distinct()
-    # Buckets with the same members are one: the smallest band key of each kind stays.
-    buckets = banded.groupBy("band").agg(
-        F.count(F.lit(1)).alias("members"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who")
-    )
-    buckets = buckets.where("members > 1").groupBy("members", "who").agg(F.min("band").alias("band"))
-    # Large buckets are dealt into blocks; a unit holds the members of two blocks.
-    blocks = F.ceil(F.col("members") / BLOCK)
-    block = F.pmod(F.xxhash64("doc_id", "band"), blocks)
-    units = (
-        banded.join(buckets, "band")
-        .select("doc_id", "band", blocks.alias("blocks"), block.alias("block"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.lit(0).cast("long"), F.col("blocks") - 1))))
-        .where("blocks = 1 or other <> block")
-        .select("doc_id", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("unit"))
-    )
-    compared = texts.join(units, "doc_id").repartition("unit").sortWithinPartitions("unit")
-    links = compared.select("unit", "doc_id", "text").mapInArrow(_compare(percent), "a long, b long")
+    banded = named.join(alone, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("bucket")).distinct()
+    links = links_in_buckets(texts, banded, percent)
     components = connected_components(links)
     first = groups.join(components, groups.first_id == components.node, "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "first_id").alias("component_id")
