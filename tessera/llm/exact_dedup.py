@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tessera.session import read_table
 
 TABLE_BYTES = 64 << 20
+ENTRY_BYTES = 200  # what an entry takes besides its text
 FAN_OUT = 16
 
 Record = tuple[bytes, "int | None", int]  # normalised text, largest id, number of rows
@@ -55,7 +56,7 @@ def grace_fold(records: Iterable[Record], table_bytes: int = TABLE_BYTES, level:
     for text, largest, n in records:
         found = table.get(text)
         if found is None:
-            held += len(text) + 200
+            held += len(text) + ENTRY_BYTES
             table[text] = (largest, n)
         else:
             table[text] = (_larger(found[0], largest), found[1] + n)
@@ -94,7 +95,7 @@ def _fold_input(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = table.get(key)
             if found is None:
                 table[key] = (row_id, 1)
-                held += len(key)
+                held += len(key) + ENTRY_BYTES
             else:
                 table[key] = (_larger(found[0], row_id), found[1] + 1)
             if held > TABLE_BYTES // 2:
@@ -109,7 +110,7 @@ def _batches(table: dict[bytes, tuple[int | None, int]], limit: int = 4 << 20) -
     held = 0
     for text, (largest, n) in table.items():
         rows.append((hashlib.blake2b(text, digest_size=8).digest(), text, largest, n))
-        held += len(text)
+        held += len(text) + ENTRY_BYTES
         if held > limit:
             yield _record_batch(rows)
             rows, held = [], 0
@@ -192,15 +193,18 @@ def label_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The input rows that stay, with all their columns; of rows that repeat both text
-    and doc_id one stays."""
+    """The input rows that stay, with all their columns, whatever their names.
+
+    Of rows with equal text the one with the largest doc_id stays; of rows that repeat
+    both, one stays. A null text counts as empty, a null doc_id as the smallest. An empty
+    table gives an empty result."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     digest = F.sha2(F.translate(F.coalesce("text", F.lit("")), upper, upper.lower()), 256)
-    kept = label_copies(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
-    rows = docs.withColumn("_text_sha256", digest)
-    rows = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_sha256") == F.col("_digest")), "left_semi")
-    same = Window.partitionBy("doc_id", "_text_sha256").orderBy(F.lit(1))
-    return rows.withColumn("_row", F.row_number().over(same)).where("_row = 1").select(*docs.columns)
+    kept = label_copies(docs).where("kept").select(F.struct("doc_id", "text_sha256").alias("key")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.struct(F.col("doc_id").cast("long"), digest.alias("text_sha256")).alias("key"))
+    rows = rows.join(kept, "key", "left_semi")
+    same = Window.partitionBy("key").orderBy(F.lit(1))
+    return rows.withColumn("place", F.row_number().over(same)).where("place = 1").select("row.*")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,7 +146,8 @@ def judge_fertility(docs: DataFrame, model_path: str, reach: float = BAND_REACH)
         low, high = F.col(f"{name}_low"), F.col(f"{name}_high")
         room = F.greatest((high - low) * reach, F.lit(least))
         inside = inside & F.col(name).between(low - room, high + room)
-    judged = measured.join(bands, F.col("kind") == F.col("of_kind"), "left")
+    # One row per language, so every task can have all bands.
+    judged = measured.join(F.broadcast(bands), F.col("kind") == F.col("of_kind"), "left")
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True))).drop("of_kind", "kind", *bands.columns[1:])
 
 

@@ -230,15 +230,26 @@ def sentence_ids(text, sentences: Mapping[str, str] = SENTENCES) -> Column:
 
 
 def matched_licences(ids, rules: Sequence[tuple[str, Sequence[str]]] = RULES) -> Column:
-    """Licences whose rule is met by a sequence of identifiers; of two rules met at the
-    same sentences the longer one counts."""
-    sequence = F.concat(F.lit("|"), F.array_join(F.col(ids), "|"), F.lit("|"))
-    table = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(f"|{'|'.join(of)}|").alias("ids")) for name, of in rules])
-    met = F.filter(table, lambda rule: F.contains(sequence, rule["ids"]))
-    longest = F.filter(
-        met, lambda rule: ~F.exists(met, lambda other: (other["ids"] != rule["ids"]) & F.contains(other["ids"], rule["ids"]))
-    )
-    return F.array_sort(F.array_distinct(F.transform(longest, lambda rule: rule["licence"])))
+    """Licences whose rule is met by a sequence of identifiers; where a longer rule is met
+    at the same sentences, only that one counts."""
+
+    def marked(of: Sequence[str]) -> str:
+        return "".join(f"|{name}|" for name in of)
+
+    def entry(licence: str, of: Sequence[str]) -> Column:
+        longer = sorted({marked(other) for _, other in rules if marked(of) in marked(other)} - {marked(of)}, key=len, reverse=True)
+        return F.struct(F.lit(licence).alias("licence"), F.lit(marked(of)).alias("ids"), F.lit("\n".join(longer)).alias("longer"))
+
+    sequence = F.array_join(F.transform(F.col(ids), lambda name: F.concat(F.lit("|"), name, F.lit("|"))), "")
+
+    def met_alone(rule: Column) -> Column:
+        """Whether a rule is met where no longer one is: those are taken out first."""
+        left = F.aggregate(F.split(rule["longer"], "\n"), sequence, lambda rest, longer: F.replace(rest, longer, F.lit(" ")))
+        return F.contains(left, rule["ids"])
+
+    table = F.array(*[entry(*rule) for rule in rules])
+    met = F.filter(table, lambda rule: F.contains(sequence, rule["ids"]) & ((rule["longer"] == "") | met_alone(rule)))
+    return F.array_sort(F.array_distinct(F.transform(met, lambda rule: rule["licence"])))
 
 
 def recognise_licences(docs: DataFrame) -> DataFrame:

@@ -92,11 +92,20 @@ def mix_sources(docs: DataFrame, size: Column, weights=WEIGHTS, share: float = S
 
 
 def repeat_rows(docs: DataFrame, weights=WEIGHTS) -> DataFrame:
-    """The mixed corpus: every input row as often as the mix takes it."""
-    copies = mix_sources(docs, word_count("text"), weights).where("copies > 0")
-    taken = copies.groupBy(F.col("doc_id").alias("_taken_id")).agg(F.max("copies").alias("_copies"))
-    rows = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_taken_id")))
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    """The mixed corpus: every input row as often as the mix takes it, with all its
+    columns, whatever their names.
+
+    Rows of one doc_id, source and size share the copies that the mix takes of them, so
+    repeated rows don't add to it. Rows without words are left out. An empty table gives an
+    empty result."""
+    key = ["doc_id", "source", "size"]
+    mixed = mix_sources(docs, word_count("text"), weights)
+    taken = mixed.groupBy(F.struct(*key).alias("key")).agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("rows"))
+    rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", "source", word_count("text").alias("size")).alias("key"))
+    same = Window.partitionBy("key").orderBy(F.lit(1))
+    rows = rows.join(taken.where("copies > 0"), "key").withColumn("place", F.row_number().over(same))
+    copies = F.expr("place * copies div rows - (place - 1) * copies div rows")
+    return rows.where(copies > 0).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), copies))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

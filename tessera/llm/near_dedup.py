@@ -125,9 +125,14 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, percent: int = CORPUS_PERCENT) -> DataFrame:
-    """The input rows whose document is the first of its group, with all columns."""
-    kept = near_duplicates(docs, percent).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+    """The input rows whose document is the first of its group, with all their columns,
+    whatever their names.
+
+    Null and empty texts and rows without a doc_id are in no group and stay, as do all rows
+    that repeat the doc_id of a document that stays. An empty table gives an empty result."""
+    kept = near_duplicates(docs, percent).where("kept").select(F.struct("doc_id").alias("key")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.struct(F.col("doc_id").cast("long")).alias("key"))
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

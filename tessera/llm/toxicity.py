@@ -177,7 +177,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM) -> DataFrame:
-    """The input rows that score below ``reject_from``, with all their columns."""
+    """The input rows that score below ``reject_from``, with all their columns.
+
+    A null text is scored as an empty one; rows that repeat a text all stay or all go. An
+    empty table gives an empty result."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -264,6 +264,15 @@ def test_licences(spark, nothing):
     assert licences.recognise_licences(nothing).count() == 0
 
 
+def test_two_licences_of_which_one_says_more(spark):
+    notices = {part: licences.SENTENCES[f"bsd-{part}"] for part in ("grant", "source", "binary", "names")}
+    two, three = " ".join(list(notices.values())[:3]), " ".join(notices.values())
+    made = [(1, f"{two}\n\nOther words.\n\n{three}"), (2, f"{three}\n\n{two}"), (3, f"{three}\n\n{three}"), (4, f"{two} {two}")]
+    found = licences.recognise_licences(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    both = ["BSD-2-Clause", "BSD-3-Clause"]
+    assert {r["doc_id"]: r["licences"] for r in found} == {1: both, 2: both, 3: both[1:], 4: both[:1]}
+
+
 def test_every_licence_is_found_in_its_own_text(spark):
     made = [(name, text) for name, text in licences.SENTENCES.items()]
     found = spark.createDataFrame(made, "name string, text string").select("name", licences.sentence_ids("text").alias("ids"))
