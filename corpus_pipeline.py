@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.llm import exact_dedup, mixing, near_dedup, packing, toxicity
-from tessera.session import read_table, store_path
+from tessera.session import read_table, remove_stored, store_path
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,11 +51,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder; returns the last stage's result."""
+    """Apply all stages to the documents of a folder; returns the last stage's result.
+
+    What a stage stored is deleted once the next one has stored its own."""
     folder = store_path(spark, f"corpus-{uuid.uuid4().hex}")
     docs = read_table(spark, sf_dir, "documents")
     for i, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{i}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if i:
+            remove_stored(spark, f"{folder}/{i - 1}")
     return docs
