@@ -1,10 +1,13 @@
 """Links between similar documents that share a bucket.
 
 Documents are compared on their complete sets of shingles, in tasks that hold a few
-hundred of them at most. A bucket with more members is first compared with one of them
-alone, which takes one look at each. What isn't linked to it is then compared with all
-members, block by block. So a large group of near copies costs little more than reading
-it, and no link between two groups is lost.
+hundred of them at most. Buckets with the same smallest member are one unit of work while
+all their documents fit, so most texts are sent once, however many buckets they are in.
+
+A bucket with more members is first compared with one of them alone, which takes one look
+at each. What isn't linked to it is then compared with all members, block by block. So a
+large group of near copies costs little more than reading it, and no link between two
+groups is lost.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.scan import find_words, lower_ascii, pieces, shingles, text_bytes
@@ -22,6 +25,9 @@ SHINGLE_WORDS = 5
 BLOCK = 128
 SPOKES = 2048
 
+# Tables of two numbers a row that may be sent to every task: at most 32 MB.
+ROWS_SENT_WHOLE = 1 << 21
+
 Link = Callable[[list[np.ndarray], int], list[tuple[int, int]]]
 
 
@@ -132,26 +138,43 @@ def _pairs(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
+def _sent_whole_if_small(rows: DataFrame) -> DataFrame:
+    """The stored rows, with a broadcast hint if they are few; otherwise joins shuffle."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= ROWS_SENT_WHOLE else rows
+
+
 def links_in_buckets(texts: DataFrame, members: DataFrame, percent: int, link: Link = links_within) -> DataFrame:
     """Links (a, b) between documents whose shingle sets share ``percent`` of their union
     or more, as many as connect every two such documents of one bucket.
 
-    ``texts`` has doc_id and text, ``members`` rows (bucket, doc_id), each once; no text of
-    a member is without words. Texts that no bucket needs are left out first. ``link`` finds the links among the sets of one task.
+    ``texts`` has doc_id and text, ``members`` rows (bucket, doc_id, n_shingles), each once;
+    no text of a member is without words. Texts that no bucket needs are left out first. ``link`` finds the links among the sets of one task.
     """
+    several = members.groupBy("bucket").count().where("count > 1").select("bucket")
+    held = members.join(_sent_whole_if_small(several), "bucket", "left_semi")
+    # Similar sets have similar sizes: what has no neighbour in size is linked with nothing.
+    by_size = Window.partitionBy("bucket").orderBy("n_shingles")
+    smaller, larger = F.lag("n_shingles").over(by_size), F.lead("n_shingles").over(by_size)
+    held = held.withColumn("close", (100 * smaller >= percent * F.col("n_shingles")) | (100 * F.col("n_shingles") >= percent * larger))
+    held = held.where("close").select("bucket", "doc_id").checkpoint()
     # Buckets with the same members are one: the smallest of each kind stays.
     who = F.sum(F.xxhash64("doc_id").cast("decimal(38,0)"))
-    buckets = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), who.alias("who"), F.min("doc_id").alias("first"))
+    buckets = held.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), who.alias("who"), F.min("doc_id").alias("first"))
     buckets = buckets.where("size > 1").groupBy("size", "who").agg(F.min("bucket").alias("bucket"), F.min("first").alias("first"))
-    held = members.join(buckets.drop("who"), "bucket").checkpoint()
-    texts = texts.join(held.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
+    held = held.join(_sent_whole_if_small(buckets.drop("who")), "bucket").checkpoint()
+    texts = texts.join(_sent_whole_if_small(held.select("doc_id").distinct()), "doc_id", "left_semi").checkpoint()
 
     def compared(units: DataFrame, order: list[str], compare) -> DataFrame:
-        rows = texts.join(units, "doc_id").repartition("unit").sortWithinPartitions(*order)
+        rows = texts.join(_sent_whole_if_small(units), "doc_id").repartition("unit").sortWithinPartitions(*order)
         return rows.select("unit", "doc_id", "text").mapInArrow(compare, "a long, b long")
 
+    joint = held.select("first", "doc_id").distinct()
+    crowded = joint.groupBy("first").count().where(F.col("count") > 2 * BLOCK).select("first").checkpoint()
+    joint = joint.join(crowded, "first", "left_anti").select("doc_id", F.col("first").alias("unit"))
+    held = held.join(crowded, "first", "left_semi")
     small = held.where(F.col("size") <= 2 * BLOCK).select("doc_id", F.col("bucket").alias("unit"))
-    links = compared(small, ["unit"], _compare_units(percent, link))
+    links = compared(joint.union(small), ["unit"], _compare_units(percent, link))
     large = held.where(F.col("size") > 2 * BLOCK)
     if large.isEmpty():
         return links

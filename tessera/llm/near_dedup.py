@@ -110,7 +110,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     named = signed.where("n_shingles > 0 and doc_id is not null")
     groups = named.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first_id"))
     alone = groups.select(F.col("first_id").alias("doc_id")).distinct()
-    banded = named.join(alone, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("bucket")).distinct()
+    banded = named.join(alone, "doc_id", "left_semi").select("doc_id", "n_shingles", F.explode("keys").alias("bucket")).distinct()
     links = links_in_buckets(texts, banded, percent)
     components = connected_components(links)
     first = groups.join(components, groups.first_id == components.node, "left").select(

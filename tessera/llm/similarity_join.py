@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.bucket_links import links_in_buckets, links_within, shingle_sets
+from tessera.llm.bucket_links import SHINGLE_WORDS, links_in_buckets, links_within, shingle_sets
 from tessera.llm.components import connected_components
-from tessera.llm.scan import mix, pieces
+from tessera.llm.scan import find_words, lower_ascii, mix, pieces, shingles, text_bytes
 from tessera.session import ensure_checkpoint_dir, read_table
 
 PERCENT = 80
@@ -34,7 +34,7 @@ Frequent = tuple[np.ndarray, np.ndarray]
 
 
 def _count_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that several texts of a run of some millions of shingles hold."""
+    """Shingles that occur more than once among some millions."""
     held: list[np.ndarray] = []
 
     def repeated() -> pa.RecordBatch:
@@ -46,7 +46,8 @@ def _count_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     for batch in batches:
         for piece in pieces(batch, "text"):
-            held.append(shingle_sets(piece.column("text"))[0])
+            raw, offsets = text_bytes(piece.column("text"))
+            held.append(shingles(find_words(lower_ascii(raw), offsets), SHINGLE_WORDS)[0])
             if sum(map(len, held)) > COUNTED_AT_ONCE:
                 yield repeated()
                 held.clear()
@@ -55,26 +56,29 @@ def _count_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def frequent_shingles(texts: DataFrame, most: int = FREQUENT) -> Frequent:
-    """The ``most`` most frequent shingles, sorted, and a rank of each from 1 to 63 that
-    rises with its count.
+    """The ``most`` most frequent shingles, sorted, and the count of each, up to 65535.
 
     They only decide how many pairs are compared: any set of shingles gives the same
     links. So counts may leave out shingles that are rare within a task, and the table
     that all tasks get has a fixed size."""
     counts = texts.select("text").mapInArrow(_count_repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     found = counts.orderBy(F.desc("n"), "shingle").limit(most).toArrow()
-    shingles, n = found["shingle"].to_numpy().view(np.uint64), found["n"].to_numpy()
-    order = np.argsort(shingles)
-    return shingles[order], np.minimum(np.log2(np.maximum(n[order], 1)) + 1, 63).astype(np.uint64)
+    frequent, n = found["shingle"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    order = np.argsort(frequent)
+    return frequent[order], np.minimum(n[order], 65535).astype(np.uint64)
 
 
-def prefixes(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray, percent: int, frequent: Frequent, order: int) -> np.ndarray:
+def counts_of(hashes: np.ndarray, frequent: Frequent) -> np.ndarray:
+    """The count of each frequent shingle, 0 for the others."""
+    if not len(frequent[0]):
+        return np.zeros(len(hashes), np.uint64)
+    at = np.minimum(np.searchsorted(frequent[0], hashes), len(frequent[0]) - 1)
+    return np.where(frequent[0][at] == hashes, frequent[1][at], np.uint64(0))
+
+
+def prefixes(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray, percent: int, counts: np.ndarray, order: int) -> np.ndarray:
     """Which shingles are in the prefix of their set under one order. ``owner`` is sorted."""
-    rank = np.zeros(len(hashes), np.uint64)
-    if len(frequent[0]) and len(hashes):
-        at = np.minimum(np.searchsorted(frequent[0], hashes), len(frequent[0]) - 1)
-        rank = np.where(frequent[0][at] == hashes, frequent[1][at], rank)
-    keys = rank << np.uint64(58) | mix(hashes + np.uint64(order)) >> np.uint64(6)
+    keys = counts << np.uint64(48) | mix(hashes + np.uint64(order)) >> np.uint64(16)
     sorting = np.lexsort((keys, owner))
     place = np.empty(len(hashes), np.int64)
     place[sorting] = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -94,7 +98,7 @@ def _sign(percent: int, frequent: Frequent):
                 for seed in (1, 2):
                     sums = np.r_[np.uint64(0), np.cumsum(mix(hashes ^ np.uint64(seed)), dtype=np.uint64)]
                     columns.append(pa.array((sums[begins + sizes] - sums[begins]).view(np.int64)))
-                chosen = prefixes(hashes, owner, sizes, percent, frequent, 0)
+                chosen = prefixes(hashes, owner, sizes, percent, counts_of(hashes, frequent), 0)
                 ends = np.r_[0, np.cumsum(np.bincount(owner[chosen], minlength=piece.num_rows))]
                 columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[chosen].view(np.int64))))
                 yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_a", "set_b", "prefix"])
@@ -108,11 +112,14 @@ def _filtered_links(frequent: Frequent, orders: int):
 
     def link(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         sizes = np.array([len(s) for s in sets])
-        hashes, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
         smaller, larger = np.minimum.outer(sizes, sizes), np.maximum.outer(sizes, sizes)
         candidates = (100 * smaller >= percent * larger) & ~np.eye(len(sets), dtype=bool)
+        if not candidates.any():
+            return []
+        hashes, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        counts = counts_of(hashes, frequent)
         for order in range(1, orders):
-            chosen = prefixes(hashes, owner, sizes, percent, frequent, order)
+            chosen = prefixes(hashes, owner, sizes, percent, counts, order)
             candidates &= _sharing(hashes[chosen], owner[chosen], len(sets))
         left = np.flatnonzero(candidates.any(1))
         if len(left) < 2:
@@ -124,13 +131,16 @@ def _filtered_links(frequent: Frequent, orders: int):
 
 def _sharing(hashes: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     """For every two of ``n`` sets whether they share an element."""
-    values, column = np.unique(hashes, return_inverse=True)
+    order = np.argsort(hashes, kind="stable")
+    hashes, owner = hashes[order], owner[order]
+    begins = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+    counts = np.diff(np.r_[begins, len(hashes)])
+    several = np.repeat(counts > 1, counts)
+    owner, column = owner[several], np.repeat(np.arange(int((counts > 1).sum())), counts[counts > 1])
     shared = np.zeros((n, n), bool)
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    for low in range(0, len(values), 4096):
+    for low in range(0, int((counts > 1).sum()), 4096):
         here = slice(*np.searchsorted(column, (low, low + 4096)))
-        held = np.zeros((n, 4096), np.float32)
+        held = np.zeros((n, min(4096, int(column[-1]) + 1 - low)), np.float32)
         held[owner[here], column[here] - low] = 1
         shared |= held @ held.T > 0
     return shared
@@ -154,12 +164,12 @@ def join_similar(docs: DataFrame, percent: int = PERCENT, orders: int = ORDERS)
     ).checkpoint()
     named = signed.where("n_shingles > 0 and doc_id is not null")
     same = ["set_a", "set_b", "n_shingles"]
-    groups = named.groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     # One document stands for all with the same set.
-    alone = groups.select(F.col("first_id").alias("doc_id")).distinct()
-    members = named.join(alone, "doc_id", "left_semi").select("doc_id", F.explode("prefix").alias("bucket")).distinct()
+    alone = named.groupBy(*same).agg(F.min(F.struct("doc_id", "prefix")).alias("of"))
+    members = alone.select("of.doc_id", "n_shingles", F.explode("of.prefix").alias("bucket"))
     links = links_in_buckets(texts, members, percent, _filtered_links(frequent, orders))
     components = connected_components(links).withColumnRenamed("node", "first_id")
+    groups = named.groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     first = groups.join(components, "first_id", "left").select(*same, F.coalesce("component", "first_id").alias("component_id"))
     return signed.join(first, same, "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 

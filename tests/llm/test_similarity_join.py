@@ -75,8 +75,8 @@ def test_large_groups_lose_no_link(spark, monkeypatch):
 
 def test_frequent_shingles_change_no_result(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
-    shingles, ranks = similarity_join.frequent_shingles(docs, 20)
-    assert len(shingles) == 20 and ranks.min() >= 1 and ranks.max() <= 63
+    shingles, counts = similarity_join.frequent_shingles(docs, 20)
+    assert len(shingles) == 20 and counts.min() > 1
     want = brute_force(rows, 80)
     for orders in (1, 4):
         assert {tuple(row) for row in similarity_join.join_similar(docs, orders=orders).collect()} == want
