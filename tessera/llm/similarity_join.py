@@ -27,14 +27,12 @@ from tessera.session import ensure_checkpoint_dir, read_table
 
 PERCENT = 80
 ORDERS = 3
-FREQUENT = 1 << 18
+SLOTS = 1 << 23
 COUNTED_AT_ONCE = 4 << 20
 
-Frequent = tuple[np.ndarray, np.ndarray]
-
 
 def _count_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that occur more than once among some millions."""
+    """Slots of the shingles that occur more than once among some millions, with counts."""
     held: list[np.ndarray] = []
 
     def repeated() -> pa.RecordBatch:
@@ -42,7 +40,8 @@ def _count_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         first = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
         counts = np.diff(np.r_[first, len(values)])
         often = counts > 1
-        return pa.record_batch([pa.array(values[first[often]].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+        slots = values[first[often]] & np.uint64(SLOTS - 1)
+        return pa.record_batch([pa.array(slots.astype(np.int32)), pa.array(counts[often])], ["slot", "n"])
 
     for batch in batches:
         for piece in pieces(batch, "text"):
@@ -55,30 +54,23 @@ def _count_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield repeated()
 
 
-def frequent_shingles(texts: DataFrame, most: int = FREQUENT) -> Frequent:
-    """The ``most`` most frequent shingles, sorted, and the count of each, up to 65535.
-
-    They only decide how many pairs are compared: any set of shingles gives the same
-    links. So counts may leave out shingles that are rare within a task, and the table
-    that all tasks get has a fixed size."""
-    counts = texts.select("text").mapInArrow(_count_repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    found = counts.orderBy(F.desc("n"), "shingle").limit(most).toArrow()
-    frequent, n = found["shingle"].to_numpy().view(np.uint64), found["n"].to_numpy()
-    order = np.argsort(frequent)
-    return frequent[order], np.minimum(n[order], 65535).astype(np.uint64)
-
+def shingle_ranks(texts: DataFrame) -> np.ndarray:
+    """A rank from 0 to 255 for each slot that shingles are hashed to, rising with how
+    often they occur.
 
-def counts_of(hashes: np.ndarray, frequent: Frequent) -> np.ndarray:
-    """The count of each frequent shingle, 0 for the others."""
-    if not len(frequent[0]):
-        return np.zeros(len(hashes), np.uint64)
-    at = np.minimum(np.searchsorted(frequent[0], hashes), len(frequent[0]) - 1)
-    return np.where(frequent[0][at] == hashes, frequent[1][at], np.uint64(0))
+    Ranks only decide how many pairs are compared: any ranks give the same links. So
+    shingles may share a slot, counts may leave out shingles that are rare within a task,
+    and the table that every task gets has a fixed size."""
+    counts = texts.select("text").mapInArrow(_count_repeated, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    found = counts.select("slot", F.least(F.lit(255), F.ceil(8 * F.log2("n"))).cast("short").alias("rank")).toArrow()
+    ranks = np.zeros(SLOTS, np.uint8)
+    ranks[found["slot"].to_numpy()] = found["rank"].to_numpy()
+    return ranks
 
 
-def prefixes(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray, percent: int, counts: np.ndarray, order: int) -> np.ndarray:
+def prefixes(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray, percent: int, ranks: np.ndarray, order: int) -> np.ndarray:
     """Which shingles are in the prefix of their set under one order. ``owner`` is sorted."""
-    keys = counts << np.uint64(48) | mix(hashes + np.uint64(order)) >> np.uint64(16)
+    keys = ranks[hashes & np.uint64(SLOTS - 1)].astype(np.uint64) << np.uint64(48) | mix(hashes + np.uint64(order)) >> np.uint64(16)
     sorting = np.lexsort((keys, owner))
     place = np.empty(len(hashes), np.int64)
     place[sorting] = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -86,7 +78,7 @@ def prefixes(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray, percent:
     return place < (sizes + (-percent * sizes) // 100 + 1)[owner]
 
 
-def _sign(percent: int, frequent: Frequent):
+def _sign(percent: int, ranks: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text"):
@@ -98,7 +90,7 @@ def _sign(percent: int, frequent: Frequent):
                 for seed in (1, 2):
                     sums = np.r_[np.uint64(0), np.cumsum(mix(hashes ^ np.uint64(seed)), dtype=np.uint64)]
                     columns.append(pa.array((sums[begins + sizes] - sums[begins]).view(np.int64)))
-                chosen = prefixes(hashes, owner, sizes, percent, counts_of(hashes, frequent), 0)
+                chosen = prefixes(hashes, owner, sizes, percent, ranks, 0)
                 ends = np.r_[0, np.cumsum(np.bincount(owner[chosen], minlength=piece.num_rows))]
                 columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[chosen].view(np.int64))))
                 yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_a", "set_b", "prefix"])
@@ -106,7 +98,7 @@ def _sign(percent: int, frequent: Frequent):
     return run
 
 
-def _filtered_links(frequent: Frequent, orders: int):
+def _filtered_links(ranks: np.ndarray, orders: int):
     """Links among sets that met under the first order: only those with a partner that
     shares a prefix under each other order are compared in full."""
 
@@ -117,9 +109,8 @@ def _filtered_links(frequent: Frequent, orders: int):
         if not candidates.any():
             return []
         hashes, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-        counts = counts_of(hashes, frequent)
         for order in range(1, orders):
-            chosen = prefixes(hashes, owner, sizes, percent, counts, order)
+            chosen = prefixes(hashes, owner, sizes, percent, ranks, order)
             candidates &= _sharing(hashes[chosen], owner[chosen], len(sets))
         left = np.flatnonzero(candidates.any(1))
         if len(left) < 2:
@@ -158,16 +149,16 @@ def join_similar(docs: DataFrame, percent: int = PERCENT, orders: int = ORDERS)
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
-    frequent = frequent_shingles(texts)
+    ranks = shingle_ranks(texts)
     signed = texts.mapInArrow(
-        _sign(percent, frequent), "doc_id long, n_shingles long, set_a long, set_b long, prefix array<long>"
+        _sign(percent, ranks), "doc_id long, n_shingles long, set_a long, set_b long, prefix array<long>"
     ).checkpoint()
     named = signed.where("n_shingles > 0 and doc_id is not null")
     same = ["set_a", "set_b", "n_shingles"]
     # One document stands for all with the same set.
     alone = named.groupBy(*same).agg(F.min(F.struct("doc_id", "prefix")).alias("of"))
     members = alone.select("of.doc_id", "n_shingles", F.explode("of.prefix").alias("bucket"))
-    links = links_in_buckets(texts, members, percent, _filtered_links(frequent, orders))
+    links = links_in_buckets(texts, members, percent, _filtered_links(ranks, orders))
     components = connected_components(links).withColumnRenamed("node", "first_id")
     groups = named.groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     first = groups.join(components, "first_id", "left").select(*same, F.coalesce("component", "first_id").alias("component_id"))

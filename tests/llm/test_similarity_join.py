@@ -73,10 +73,10 @@ def test_large_groups_lose_no_link(spark, monkeypatch):
         assert found == brute_force(made, percent)
 
 
-def test_frequent_shingles_change_no_result(spark, rows):
+def test_number_of_orders_changes_no_result(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
-    shingles, counts = similarity_join.frequent_shingles(docs, 20)
-    assert len(shingles) == 20 and counts.min() > 1
+    ranks = similarity_join.shingle_ranks(docs)
+    assert 50 < (ranks > 0).sum() < 5_000
     want = brute_force(rows, 80)
     for orders in (1, 4):
         assert {tuple(row) for row in similarity_join.join_similar(docs, orders=orders).collect()} == want
