@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.evaluation import score_logits
+from tessera.operators.neighbours import nearest_neighbours
 from tessera.session import read_table, store_path, write_table
 
 SEED = 42
@@ -30,3 +31,11 @@ def embedding_logits(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities, predicted class and cross-entropy of every embedding."""
     return score_logits(embedding_logits(spark, data_dir), "logits", "label").drop("logits")
+
+
+def nearest_examples(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+    """The ``k`` nearest other embeddings of every stored one, with their labels."""
+    rows = read_table(spark, data_dir, "embeddings")
+    labels = rows.groupBy(F.col("vec_id").cast("long").alias("neighbour")).agg(F.min("label").alias("neighbour_label"))
+    found = nearest_neighbours(rows, "vec_id", "embedding", k).join(labels, "neighbour")
+    return found.select(F.col("id").alias("vec_id"), "rank", "neighbour", "distance", "neighbour_label")
