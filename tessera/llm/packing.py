@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.scan import find_words, pieces, text_bytes
+from tessera.llm.scan import after_wide_space, find_words, pieces, text_bytes
 from tessera.llm.vocabulary import PieceEncoder, byte_pair_encoder
 from tessera.session import ensure_checkpoint_dir, read_table
 
@@ -33,19 +33,6 @@ END_OF_TEXT = 0
 PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
-def _after_wide_space(raw: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Whether the character before each position is white space beyond ASCII."""
-    a, b, c = raw[ends - 1], raw[np.maximum(ends - 2, 0)], raw[np.maximum(ends - 3, 0)]
-    general = (c == 0xE2) & (b == 0x80) & ((a <= 0x8A) | np.isin(a, (0xA8, 0xA9, 0xAF)))
-    return (
-        (b == 0xC2) & ((a == 0x85) | (a == 0xA0))
-        | general
-        | (c == 0xE2) & (b == 0x81) & (a == 0x9F)
-        | (c == 0xE1) & (b == 0x9A) & (a == 0x80)
-        | (c == 0xE3) & (b == 0x80) & (a == 0x80)
-    )
-
-
 def encode_texts(texts: pa.Array, encoder: PieceEncoder) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, each closed by END_OF_TEXT, and the number of ids of each.
 
@@ -54,7 +41,7 @@ def encode_texts(texts: pa.Array, encoder: PieceEncoder) -> tuple[np.ndarray, np
     """
     raw, offsets = text_bytes(texts)
     words = find_words(raw, offsets)
-    cuts = words.ends[~_after_wide_space(raw, words.ends)] if len(words.ends) else words.ends
+    cuts = words.ends[~after_wide_space(raw, words.ends)] if len(words.ends) else words.ends
     begins = np.zeros(len(raw) + 1, bool)
     begins[offsets] = begins[cuts] = True
     starts = np.flatnonzero(begins[:-1])

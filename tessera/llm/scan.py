@@ -119,6 +119,19 @@ def find_words(raw: np.ndarray, offsets: np.ndarray, between: np.ndarray = _WHIT
     return Words(starts, ends, owner, first, rolling(starts, ends), rolling)
 
 
+def after_wide_space(raw: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether the character before each position is white space beyond ASCII."""
+    a, b, c = raw[ends - 1], raw[np.maximum(ends - 2, 0)], raw[np.maximum(ends - 3, 0)]
+    general = (c == 0xE2) & (b == 0x80) & ((a <= 0x8A) | np.isin(a, (0xA8, 0xA9, 0xAF)))
+    return (
+        (b == 0xC2) & ((a == 0x85) | (a == 0xA0))
+        | general
+        | (c == 0xE2) & (b == 0x81) & (a == 0x9F)
+        | (c == 0xE1) & (b == 0x9A) & (a == 0x80)
+        | (c == 0xE3) & (b == 0x80) & (a == 0x80)
+    )
+
+
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words, the text that owns each, and the index
     of its first word. A text with fewer words has its whole sequence as the one

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 
@@ -22,8 +23,8 @@ class PieceEncoder:
     """Token ids of byte ranges, through ``encode``: texts to all their ids one after
     another and the number of ids of each."""
 
-    def __init__(self, encode: Encode):
-        self._encode = encode
+    def __init__(self, encode: Encode, most_known: int = MOST_KNOWN):
+        self._encode, self._most_known = encode, most_known
         self._forget()
 
     def _forget(self) -> None:
@@ -39,7 +40,7 @@ class PieceEncoder:
         which = np.empty(len(order), np.int64)
         which[order] = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(order)]))
         example, keys = order[first], ordered[first].tolist()
-        if len(self._known) > MOST_KNOWN:
+        if len(self._known) > self._most_known:
             self._forget()
         places = np.fromiter((self._known.get(key, -1) for key in keys), np.int64, len(keys))
         new = np.flatnonzero(places < 0)
@@ -128,33 +129,56 @@ def sentence_piece_encoder(path: str) -> tuple[Encode, np.ndarray]:
 LONG_TEXT = 200_000
 
 
-def plain_byte_pairs(path: str) -> tuple[Callable[[list[str]], list[list[int]]], dict[int, bytes]]:
-    """Encoding of whole texts with a byte-level ``tokenizers`` JSON file, in which the
-    strings of special tokens are ordinary text; and the bytes of each token."""
+def plain_byte_pairs(path: str) -> tuple[Encode, list[bytes]]:
+    """Encoding with a byte-level ``tokenizers`` JSON file in which the strings of special
+    tokens are ordinary text, and the bytes of each token."""
     import tiktoken
     from tokenizers import Tokenizer
 
     ranks, _ = byte_level_vocabulary(path)
     encoding = tiktoken.Encoding("vocabulary", pat_str=WORD_SPLIT, mergeable_ranks=ranks, special_tokens={})
-    # tiktoken is faster, but its stack overflows at some hundred thousand blanks in a row.
-    patient = Tokenizer.from_file(path)
-    patient.encode_special_tokens = True
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [
-            encoding.encode_ordinary(text) if len(text) <= LONG_TEXT else patient.encode(text, add_special_tokens=False).ids
-            for text in texts
-        ]
+    @cache
+    def patient() -> Tokenizer:
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
-    return encode, {i: token for token, i in ranks.items()}
+    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # tiktoken is faster, but its stack overflows at some hundred thousand blanks in a row.
+        return _joined(
+            [
+                encoding.encode_ordinary(text) if len(text) <= LONG_TEXT else patient().encode(text, add_special_tokens=False).ids
+                for text in texts
+            ]
+        )
+
+    known = [b""] * (max(ranks.values()) + 1)
+    for token, i in ranks.items():
+        known[i] = token
+    return encode, known
 
 
-def plain_sentence_pieces(path: str) -> tuple[Callable[[list[str]], list[list[int]]], dict[int, bytes]]:
-    """Encoding of whole texts with a ``sentencepiece`` model, which puts a space before
-    each, and the bytes of each token."""
+def plain_sentence_pieces(path: str) -> tuple[Encode, list[bytes]]:
+    """Encoding of texts that begin with a space with a ``sentencepiece`` model, which
+    puts that space there itself, and the bytes of each token.
+
+    The last entry of the list is no token of the model: it stands for a text whose
+    tokens don't give back its bytes."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    pieces = {i: model.id_to_piece(i) for i in range(model.get_piece_size())}
-    known = {i: bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("\u2581", " ").encode() for i, piece in pieces.items()}
-    return lambda texts: model.encode(texts, num_threads=1), known
+    pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+    known = [bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("\u2581", " ").encode() for i, piece in enumerate(pieces)]
+    blank, lossy = model.piece_to_id("\u2581"), [len(pieces)]
+
+    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = model.encode([text[1:] for text in texts], num_threads=1)
+        found = [ids or [blank] for ids in found]
+        return _joined([ids if b"".join([known[i] for i in ids]) == text.encode() else lossy for ids, text in zip(found, texts)])
+
+    return encode, [*known, b""]
+
+
+def _joined(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.array([i for ids in found for i in ids], np.int64), np.array([len(ids) for ids in found], np.int64)

@@ -81,8 +81,8 @@ def test_rows_without_text_or_id(spark):
 def test_long_texts_have_the_same_ids():
     encode, known = plain_byte_pairs(PATHS[0])
     text = "Some words, 12 of them. " * 10_000
-    short, long = encode([text[:190_000], text])
-    assert long[: len(short) - 1] == short[:-1]
+    ids, (short, long) = encode([text[:190_000], text])
+    assert long > short > 40_000 and (ids[: short - 1] == ids[short : 2 * short - 1]).all()
     blanks = " " * 500_000 + "x"
     assert b"".join(known[i] for i in encode([blanks])[0]) == blanks.encode()
 
