@@ -11,8 +11,11 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _STORE_SUBDIR = "tessera-store"
 
@@ -33,6 +36,8 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streams remember months of rows: on disk, not on the executors' heap.
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -113,6 +118,26 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def stored_once(spark: SparkSession, name: str, data_dir: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
+    """A table made from the ``inputs`` of ``data_dir`` alone, read from the shared store;
+    it is built and written only if it isn't there yet.
+
+    Once a file of an input is added, changed or gone, the table is made anew in another
+    folder. Every writer has a folder of its own, and only finished ones are read, so jobs
+    that start at the same time don't disturb each other.
+    """
+    # Without its content column this source only lists files.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(data_dir, i) for i in inputs])
+    file = F.xxhash64("path", "length", F.unix_micros("modificationTime"))
+    state = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(file).alias("x")).first()
+    folder = store_path(spark, "tables", f"{name}-{state['n']}-{(state['x'] or 0) % (1 << 64):016x}", data_dir=data_dir)
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    if found:
+        return spark.read.parquet(min(status.getPath().getParent().toString() for status in found))
+    return write_table(build(), f"{folder}/{uuid.uuid4().hex}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system Spark uses for it."""
     jvm = spark.sparkContext._jvm

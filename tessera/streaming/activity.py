@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.plans.watch import is_ad
 from tessera.session import ensure_checkpoint_dir, path_exists, store_path, table_path
@@ -34,23 +35,40 @@ def utc_date(instant) -> Column:
     return F.date_add(F.lit("1970-01-01").cast("date"), days)
 
 
+def newest(table: DataFrame, day: str) -> DataFrame:
+    """The rows that the latest batch wrote for each day; a day may be null."""
+    last = table.groupBy(F.col(day).alias("_day")).agg(F.max("batch").alias("_last"))
+    return table.join(F.broadcast(last), F.col(day).eqNullSafe(F.col("_day")) & (F.col("batch") == F.col("_last")), "left_semi")
+
+
 def upsert(path: str, keys: Sequence[str]):
     """A ``foreachBatch`` function that replaces the rows of a table with the same keys.
 
-    The table is partitioned by its first key, and only partitions with new rows are
-    written. Rows hold whole results, not increments, so a repeated batch does no harm.
+    The first key is a day. Every day has two slots: a batch writes the days that it
+    touches, whole, to the slot that does not hold their latest version. A write that
+    stops halfway therefore spoils nothing that was there before, and the batch finds the
+    same rows when it is repeated. Rows hold whole results, not increments.
     """
+    day = keys[0]
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ensure_checkpoint_dir(spark)
-        new = batch.checkpoint()
+        values = [c for c in batch.columns if c not in keys]
+        rows = batch.checkpoint().withColumns({"batch": F.lit(batch_id).cast("long"), "slot": F.lit(0)})
         if path_exists(spark, path):
-            old = spark.read.schema(new.schema).parquet(path)
-            touched = old.join(new.select(keys[0]).distinct(), keys[0], "left_semi")
-            new = touched.join(new, list(keys), "left_anti").select(*new.columns).unionByName(new).checkpoint()
-        # One task writes a partition's rows, so a day is one file.
-        new.repartition(keys[0]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(keys[0]).parquet(path)
+            # What this batch left behind in an earlier attempt does not count.
+            old = newest(spark.read.schema(rows.schema).parquet(path).where(F.col("batch") < batch_id), day)
+            days = rows.select(F.col(day).alias("_day")).distinct()
+            old = old.join(F.broadcast(days), F.col(day).eqNullSafe(F.col("_day")), "left_semi").checkpoint()
+            taken = old.groupBy(F.col(day).alias("_day")).agg(F.max("slot").alias("_taken"))
+            latest = F.max_by(F.struct(*values), "batch").alias("latest")
+            rows = old.unionByName(rows).groupBy(*keys).agg(latest).select(*keys, "latest.*", F.lit(batch_id).cast("long").alias("batch"))
+            rows = rows.join(F.broadcast(taken), F.col(day).eqNullSafe(F.col("_day")), "left")
+            rows = rows.withColumn("slot", F.coalesce(1 - F.col("_taken"), F.lit(0))).drop("_day", "_taken")
+        # One task writes a day's rows, so a day is one file.
+        writer = rows.repartition(day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(day, "slot").parquet(path)
 
     return run
 
@@ -63,7 +81,8 @@ def _daily(counts: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
     """Keep a table of daily results current and return it."""
     table = f"{folder}/table"
     _drain(counts.writeStream.outputMode("update").foreachBatch(upsert(table, keys)), f"{folder}/progress")
-    return counts.sparkSession.read.schema(counts.schema).parquet(table).select(*counts.columns)
+    stored = T.StructType([*counts.schema, T.StructField("batch", T.LongType()), T.StructField("slot", T.IntegerType())])
+    return newest(counts.sparkSession.read.schema(stored).parquet(table), keys[0]).select(*counts.columns)
 
 
 def plays_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streaming jobs equal batch results, also when files arrive between two runs."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -38,3 +39,29 @@ def test_daily_views_equal_batch(spark):
     shown = entries.where("subtitles is not null and not coalesce(exists(details, d -> d.name = 'From Video Ads'), false)")
     want = shown.groupBy(F.to_date(F.left("time", F.lit(10))).alias("date"), F.expr("subtitles[0].name").alias("channel"))
     assert rows(got) == rows(want.agg(F.count("*").alias("views")))
+
+
+def test_a_write_that_stops_halfway_loses_nothing(spark, tmp_path):
+    path = tmp_path / "table"
+    write = activity.upsert(str(path), ["date", "channel"])
+
+    def counts(*rows):
+        return spark.createDataFrame(rows, "date date, channel string, views long")
+
+    def stored():
+        schema = "date date, channel string, views long, batch long, slot int"
+        return rows(activity.newest(spark.read.schema(schema).parquet(str(path)), "date").select("date", "channel", "views"))
+
+    first, second, third = dt.date(2024, 1, 1), dt.date(2024, 1, 2), None
+    write(counts((first, "a", 1), (first, None, 5), (second, "a", 2), (third, "a", 3)), 0)
+    write(counts((first, "b", 7), (third, "b", 4)), 1)
+    before = set(path.rglob("*.parquet"))
+    batch = counts((first, "a", 2), (first, None, 6), (third, "a", 9))
+    write(batch, 2)
+    want = rows(counts((first, "a", 2), (first, "b", 7), (first, None, 6), (second, "a", 2), (third, "a", 9), (third, "b", 4)))
+    assert stored() == want
+    # As after a crash between deleting a day's old files and moving in the new ones.
+    for file in set(path.rglob("*.parquet")) - before:
+        file.unlink()
+    write(batch, 2)
+    assert stored() == want
