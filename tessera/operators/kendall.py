@@ -4,7 +4,8 @@ Two rows are discordant when one is larger in x and smaller in y. They are count
 from distinct (x, y) cells. Every column is cut into strips at approximate quantiles;
 cells in different strips of both columns are compared through a small grid of strip
 totals, and only cells that share a strip meet in a task, so a column pair is spread
-over many tasks however many distinct cells it has.
+over many tasks however many distinct cells it has. A frequent value has a strip of its
+own, whose cells are tied and need not meet at all.
 """
 
 from __future__ import annotations
@@ -22,6 +23,15 @@ from tessera.session import ensure_checkpoint_dir
 STRIPS = 64
 
 
+def strip_bounds(quantiles: Sequence[float]) -> tuple[list[float], list[float]]:
+    """Upper bounds of strips, and the values that are alone in theirs.
+
+    A value that several quantiles hit is frequent; a bound just below keeps others out."""
+    values, hits = np.unique(np.asarray(quantiles, dtype=float), return_counts=True)
+    alone = values[hits > 1]
+    return np.unique(np.r_[values, np.nextafter(alone, -np.inf)]).tolist(), alone.tolist()
+
+
 def count_discordant(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> int:
     """Weighted number of pairs with x smaller and y larger than in the other.
 
@@ -48,27 +58,30 @@ def _discordant(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"x": [group["x"].iloc[0]], "y": [group["y"].iloc[0]], "discordant": [found]})
 
 
-def kendall_pairs(df: DataFrame, columns: Sequence[str], strips: int = STRIPS) -> DataFrame:
+def kendall_pairs(df: DataFrame, columns: Sequence[str], strips: int | None = None) -> DataFrame:
     """One row per pair of columns, x before y by name: n, cells, concordant,
     discordant, tied_x, tied_y, kendall_tau, z, p_value.
 
     Rows must be complete. The p-value is that of the large-sample normal
     approximation with its variance corrected for ties; tau, z and p_value are null
-    when a column is constant.
+    when a column is constant. Without ``strips`` their number grows with the cube root of
+    the rows, which keeps both the grid and a strip's cells small.
     """
     ensure_checkpoint_dir(df.sparkSession)
     columns = sorted(columns)
     base = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    strips = strips or max(STRIPS, round(base.count() ** (1 / 3)))
     cuts = base.approxQuantile(columns, [i / strips for i in range(1, strips)], 0.25 / strips)
     values = []
-    for name, bounds in zip(columns, cuts):
-        limits = F.array(*[F.lit(b) for b in sorted(set(bounds))]).cast("array<double>")
-        strip = F.size(F.filter(limits, lambda b, v=F.col(name): b < v))
-        values.append(F.struct(F.lit(name).alias("name"), F.col(name).alias("value"), strip.alias("strip")).alias(name))
+    for name, quantiles in zip(columns, cuts):
+        limits, frequent = (F.array(*map(F.lit, bounds)).cast("array<double>") for bounds in strip_bounds(quantiles))
+        strip = F.size(F.filter(limits, lambda bound: bound < F.col(name)))
+        alone = F.array_contains(frequent, F.col(name))
+        values.append(F.struct(F.lit(name).alias("name"), F.col(name).alias("value"), strip.alias("strip"), alone.alias("alone")).alias(name))
     marked = base.select(*values)
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
     both = F.explode(F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs])).alias("pair")
-    keys = {"x": "a.name", "y": "b.name", "u": "a.value", "v": "b.value", "su": "a.strip", "sv": "b.strip"}
+    keys = {"x": "a.name", "y": "b.name", "u": "a.value", "v": "b.value", "su": "a.strip", "sv": "b.strip", "au": "a.alone", "av": "b.alone"}
     flat = marked.select(both).select(*[F.col(f"pair.{path}").alias(name) for name, path in keys.items()])
     cells = flat.groupBy(*keys).agg(F.count(F.lit(1)).alias("c")).checkpoint()
 
@@ -77,8 +90,8 @@ def kendall_pairs(df: DataFrame, columns: Sequence[str], strips: int = STRIPS) -
     grid = cells.groupBy("x", "y", "su", "sv").agg(F.sum("c").alias("c"))
     parts = [
         (["x", "y"], grid.select("x", "y", F.col("su").alias("u"), F.col("sv").alias("v"), "c")),
-        (["x", "y", "su"], cells.select("x", "y", "su", "u", "v", "c")),
-        (["x", "y", "sv"], cells.select("x", "y", "sv", F.col("su").alias("u"), "v", "c")),
+        (["x", "y", "su"], cells.where("not au").select("x", "y", "su", "u", "v", "c")),
+        (["x", "y", "sv"], cells.where("not av").select("x", "y", "sv", F.col("su").alias("u"), "v", "c")),
     ]
     counted = [part.groupBy(*by).applyInPandas(_discordant, "x string, y string, discordant long") for by, part in parts]
     discordant = counted[0].union(counted[1]).union(counted[2]).groupBy("x", "y").agg(F.sum("discordant").alias("discordant"))

@@ -9,7 +9,6 @@ column, so the job count does not grow with the column count.
 from __future__ import annotations
 
 import json
-import uuid
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,8 @@ from pyspark.sql import types as T
 from tessera.operators import stats
 from tessera.plans.elections import join_one_to_one
 from tessera.operators.kendall import kendall_pairs
-from tessera.session import read_table, store_path, write_table
+from tessera.operators.shapiro import shapiro_by_group
+from tessera.session import read_table, store_path, stored_once, write_table
 
 KEY = "PROSPECTID"
 TARGET = "Approved_Flag"
@@ -64,10 +64,11 @@ def clean_credit(joined: DataFrame, max_share: float = MAX_NULL_SHARE) -> tuple[
 
 def credit_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned modelling table, stored so that jobs neither plan nor run the join
-    and the cleaning again for each of their steps. Every call stores its own copy, so
-    no job changes what another still reads."""
-    path = store_path(spark, "tables", f"credit_model-{uuid.uuid4().hex}", data_dir=data_dir)
-    return write_table(clean_credit(credit_join(spark, data_dir))[0], path)
+    and the cleaning again for each of their steps. All jobs share it while the two
+    credit tables stay as they are."""
+    return stored_once(
+        spark, "credit_model", data_dir, ["credit_bank", "credit_bureau"], lambda: clean_credit(credit_join(spark, data_dir))[0]
+    )
 
 
 def credit_merge_clean(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -176,6 +177,12 @@ def credit_normality(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.normality_test(t, _numeric(t))
 
 
+def credit_shapiro_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapiro-Wilk normality of every numeric column within each approval class."""
+    t = credit_model_table(spark, data_dir)
+    return shapiro_by_group(t, _numeric(t), TARGET)
+
+
 def _vif_rows(spark: SparkSession, cols: list[str], values: list[float | None]) -> DataFrame:
     schema = T.StructType([T.StructField("column_name", T.StringType()), T.StructField("vif", T.DoubleType())])
     return spark.createDataFrame([(c, v) for c, v in zip(cols, values)], schema)

@@ -1,9 +1,9 @@
 """Listening-history jobs over the music play log.
 
 The play log is exported in overlapping files, so most jobs start from the
-distinct rows: ``distinct()`` is one hash shuffle on the full row, after which
-every aggregate is planned as partial plus final, so a hot artist costs one
-partial row per task rather than a hot reducer.
+distinct rows, which are stored once for each state of the log. Every aggregate
+over them is planned as partial plus final, so a hot artist costs one partial row
+per task rather than a hot reducer.
 
 Every job takes ``(spark, data_dir)`` where ``data_dir`` holds ``plays.parquet``.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import timefn
 from tessera.operators.ranking import rank_within, repeated_rows, rows_at_minimum, top_k
-from tessera.session import store_path, write_table
+from tessera.session import store_path, stored_once, write_table
 from tessera.sources.exports import load_plays
 
 TRACK_FIELDS = ["track_name", "artist_name", "album_name", "track_uri"]
@@ -56,8 +56,16 @@ def minutes_2dp(ms_sum) -> F.Column:
 
 
 def _played_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct rows with a UTC time column ``t``."""
-    return distinct_plays(load_plays(spark, data_dir)).withColumn("t", timefn.utc_wall_clock("ts"))
+    """Distinct rows with a UTC time column ``t``.
+
+    Finding copies shuffles all columns of the log, so it is done once for each state of
+    the log; jobs then read only the columns they need.
+    """
+
+    def build() -> DataFrame:
+        return distinct_plays(load_plays(spark, data_dir)).withColumn("t", timefn.utc_wall_clock("ts"))
+
+    return stored_once(spark, "plays_distinct", data_dir, ["plays"], build)
 
 
 def _full_plays(spark: SparkSession, data_dir: str) -> DataFrame:

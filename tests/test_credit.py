@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tessera.operators.kendall import kendall_pairs
+from tessera.operators import kendall
+from tessera.operators.kendall import kendall_pairs, strip_bounds
 from tessera.operators.stats import correlation_tests
 from tessera.plans import credit as C
 from tests.helpers import assert_same_rows, data_dir, duckdb_rows
@@ -71,6 +72,7 @@ def test_correlation_tests_match_brute_force(spark, model_table):
 def test_kendall_counts_match_brute_force(spark):
     rng = np.random.default_rng(3)
     values = {"a": rng.integers(0, 40, 900), "b": rng.normal(size=900).round(1), "c": rng.integers(0, 3, 900), "d": np.full(900, 2)}
+    values["e"] = np.where(rng.random(900) < 0.6, 0.0, rng.normal(size=900).round(2))  # one frequent value among rare ones
     df = spark.createDataFrame(pd.DataFrame({k: v.astype(float) for k, v in values.items()}))
     for row in kendall_pairs(df, list(values), strips=7).collect():
         x, y = (np.sign(np.subtract.outer(values[row[k]], values[row[k]]))[np.triu_indices(900, 1)] for k in "xy")
@@ -79,6 +81,29 @@ def test_kendall_counts_match_brute_force(spark):
         assert (row["kendall_tau"] is None) == ("d" in (row["x"], row["y"]))
 
 
+def test_frequent_values_have_a_strip_of_their_own():
+    bounds, alone = strip_bounds([-1.0, 0.0, 0.0, 0.0, 0.5])
+    assert alone == [0.0]
+    strips = np.searchsorted(bounds, [-1.5, -0.001, 0.0, 0.001, 9.0])
+    assert len(set(strips)) == 5 and (np.diff(strips) > 0).all()
+
+
+def test_no_task_meets_all_cells_of_a_pair(spark, monkeypatch):
+    # A value that most rows share, and many rare ones.
+    df = spark.range(4000).selectExpr("if(id % 5 < 3, 0D, CAST(id AS DOUBLE)) AS a", "CAST(id * 7919 % 4001 AS DOUBLE) AS b")
+    sizes = spark.sparkContext.accumulator(0)
+    counted = kendall.count_discordant
+
+    def measured(x, y, weight):
+        if len(x) > 1000:
+            sizes.add(1)
+        return counted(x, y, weight)
+
+    monkeypatch.setattr(kendall, "count_discordant", measured)
+    row = kendall_pairs(df, ["a", "b"], strips=16).first()
+    assert row["n"] == 4000 and sizes.value == 0
+
+
 def test_missing_values_are_an_error_in_correlation_tests(spark):
     df = spark.createDataFrame([(1.0, 2.0), (None, 1.0)], "a double, b double")
     with pytest.raises(Exception, match="missing values"):
