@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,20 @@ from tessera.session import read_table
 
 LENGTH = 212
 START, END = "<|startoftext|>", "<|endoftext|>"
+CHARACTERS_AT_ONCE = 1 << 18
+
+
+def portions(texts: list[str], characters: int = CHARACTERS_AT_ONCE) -> Iterator[tuple[int, list[str]]]:
+    """Neighbouring texts of up to so many characters together, with the place of the first.
+    A longer text comes alone."""
+    first, size = 0, 0
+    for i, text in enumerate(texts):
+        if i > first and size + len(text) > characters:
+            yield first, texts[first:i]
+            first, size = i, 0
+        size += len(text)
+    if texts:
+        yield first, texts[first:]
 
 
 def encode_sequences(text, vocabulary: str, length: int = LENGTH) -> Column:
@@ -24,20 +39,25 @@ def encode_sequences(text, vocabulary: str, length: int = LENGTH) -> Column:
     counts as empty. What looks like a special token in a text is ordinary text.
     """
 
-    @F.pandas_udf("input_ids array<int>, attention_mask array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("input_ids array<int>, attention_mask array<int>")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         from tokenizers import Tokenizer
-        from tokenizers.processors import TemplateProcessing
 
         tokenizer = Tokenizer.from_str(vocabulary)
-        marks = [(mark, tokenizer.token_to_id(mark)) for mark in (START, END)]
-        tokenizer.post_processor = TemplateProcessing(single=f"{START} $A {END}", special_tokens=marks)
         tokenizer.encode_special_tokens = True
-        tokenizer.enable_truncation(length)
-        tokenizer.enable_padding(length=length, pad_id=0)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        start, end = tokenizer.token_to_id(START), tokenizer.token_to_id(END)
         for texts in batches:
-            rows = tokenizer.encode_batch(texts.fillna("").tolist())
-            yield pd.DataFrame({"input_ids": [r.ids for r in rows], "attention_mask": [r.attention_mask for r in rows]})
+            ids, mask = np.zeros((2, len(texts), length), np.int32)
+            # Encoded texts take a hundred times the memory of their ids.
+            for first, some in portions(texts.fill_null("").to_pylist()):
+                for i, row in enumerate(tokenizer.encode_batch_fast(some, add_special_tokens=False), first):
+                    own = [start, *row.ids[: length - 2], end]
+                    ids[i, : len(own)] = own
+                    mask[i, : len(own)] = 1
+            offsets = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * length)
+            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(x.ravel())) for x in (ids, mask)], ["input_ids", "attention_mask"])
 
     return encoded(text)
 

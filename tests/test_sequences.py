@@ -2,7 +2,7 @@ import os
 
 from tokenizers import Tokenizer
 
-from tessera.plans.sequences import LENGTH, document_sequences
+from tessera.plans.sequences import LENGTH, document_sequences, portions
 
 
 def test_sequences_are_cut_and_padded(spark, tmp_path):
@@ -18,3 +18,9 @@ def test_sequences_are_cut_and_padded(spark, tmp_path):
         want = [start, *ids, end]
         assert list(got[i]["input_ids"]) == want + [0] * (LENGTH - len(want))
         assert list(got[i]["attention_mask"]) == [1] * len(want) + [0] * (LENGTH - len(want))
+
+
+def test_few_long_texts_are_encoded_at_once():
+    texts = ["a" * 30, "", "b" * 60, "c" * 500, "d"]
+    assert list(portions(texts, 100)) == [(0, texts[:3]), (3, texts[3:4]), (4, texts[4:])]
+    assert list(portions([])) == []
