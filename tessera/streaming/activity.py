@@ -20,13 +20,15 @@ from tessera.sources.exports import PLAYS_SCHEMA, WATCH_HISTORY_SCHEMA
 
 # Plays may arrive 70 days after later ones; a day more covers the edge.
 LATEST_ARRIVAL = "71 days"
+# Every batch costs tasks on all partitions and a look at the whole stored table.
+BATCH_BYTES = 1 << 28
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
-    """A table of a data folder as a stream, some files at a time."""
+    """A table of a data folder as a stream, in batches whose number follows its size, not its files."""
     path = table_path(data_dir, name)
     # A stream takes a single file only through a pattern; this one matches just the path.
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 8).parquet(f"{path[:-1]}[{path[-1]}]")
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def utc_date(instant) -> Column:

@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tessera.session import store_path
 from tessera.streaming import activity
 from tests.helpers import data_dir
 
@@ -65,3 +66,16 @@ def test_a_write_that_stops_halfway_loses_nothing(spark, tmp_path):
         file.unlink()
     write(batch, 2)
     assert stored() == want
+
+
+def batches(spark, stream, folder):
+    done = store_path(spark, "streams", stream, "progress", "commits", data_dir=folder).removeprefix("file:")
+    return sum(name.isdigit() for name in os.listdir(done))
+
+
+def test_many_small_files_of_plays_are_read_together(spark, tmp_path):
+    plays = spark.read.parquet(os.path.join(data_dir("sf0.001"), "plays.parquet"))
+    plays.repartition(40).write.parquet(f"{tmp_path}/plays.parquet")
+    assert activity.plays_stream_dedup(spark, str(tmp_path)).count() == plays.distinct().count()
+    # The second one only moves the watermark.
+    assert batches(spark, "plays", str(tmp_path)) <= 2
