@@ -79,3 +79,10 @@ def test_many_small_files_of_plays_are_read_together(spark, tmp_path):
     assert activity.plays_stream_dedup(spark, str(tmp_path)).count() == plays.distinct().count()
     # The second one only moves the watermark.
     assert batches(spark, "plays", str(tmp_path)) <= 2
+
+
+def test_many_small_files_of_views_are_read_together(spark, tmp_path):
+    entries = spark.read.parquet(os.path.join(data_dir("sf0.001"), "watch_history.parquet")).limit(60)
+    entries.repartition(40).write.parquet(f"{tmp_path}/watch_history.parquet")
+    activity.watch_stream_daily_views(spark, str(tmp_path))
+    assert batches(spark, "daily_views", str(tmp_path)) == 1
