@@ -16,11 +16,15 @@ stands for all.
    a loser tree that carries common prefix lengths, so known prefixes are never
    compared again. The prefix lengths between neighbours, with the text before each
    anchor, then tell which windows repeat an earlier one.
+3. A gram at the edge of a passage that very many documents share would fill one range.
+   Its windows are sorted one by one instead, led by a hash of the whole window, so they
+   spread over all ranges, and equal ones are settled within each run.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,12 +32,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.scan import RollingHash, pieces, text_bytes
+from tessera.llm.scan import RollingHash, mix, pieces, text_bytes
 from tessera.session import ensure_checkpoint_dir, read_table
 
 LENGTH = 100
 GRAM = 32
 SPREAD = LENGTH - GRAM  # largest distance from the start of a window to its anchor
+COMMON = 20_000  # places of a gram from which on its windows are compared one by one
+RUN_ENTRIES = 100_000
+RANGE_ENTRIES = 50_000
 
 # A place is one number: 16 bits that tell rows with the same doc_id apart, 33 bits for
 # the start of the first window, 7 for how many windows follow it and 7 for the
@@ -183,8 +190,61 @@ def merge_runs(runs: list[tuple[list[int], list[bytes]]]) -> Iterator[tuple[int,
             node //= 2
 
 
-def _runs(targets: int):
-    """Sorted runs of the suffixes at unsettled anchors, one row for each range."""
+def each_window(places: np.ndarray) -> np.ndarray:
+    """One place for every window of the given places."""
+    counts = _more(places) + 1
+    of = np.repeat(places, counts)
+    step = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return _place(of >> 47, _start(of) + step, np.zeros(len(of), np.int64), _ahead(of) - step)
+
+
+def _joined_windows(owner: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted windows put together where they follow each other: the first of each stretch
+    and how many follow it."""
+    new = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (starts[1:] != starts[:-1] + 1)])
+    return new, np.diff(np.r_[new, len(owner)]) - 1
+
+
+def _settled_run(entries: list[tuple], target: int) -> pa.RecordBatch:
+    """Places known to be repeats, as a run without suffixes."""
+    docs, places = (np.array([entry[i] for entry in entries], np.int64) for i in (2, 3))
+    order = np.lexsort((places, docs))
+    docs, places = docs[order], places[order]
+    # At most the windows of one anchor are put together, whose number fits a place.
+    anchors = _start(places) + _ahead(places)
+    owner = np.cumsum(np.r_[True, (docs[1:] != docs[:-1]) | (places[1:] >> 47 != places[:-1] >> 47) | (anchors[1:] != anchors[:-1])])
+    # A place of several windows is repeated whole; only single ones are put together.
+    owner = np.where(_more(places) > 0, -np.arange(len(places)) - 1, owner)
+    new, more = _joined_windows(owner, _start(places))
+    place = _place(places[new] >> 47, _start(places[new]), np.maximum(more, _more(places[new])), np.zeros(len(new), np.int64))
+    return _run_row(target, [], [], [], docs[new], place)
+
+
+def _run_row(target: int, shared: list[int], rests: list[bytes], before: list[bytes], docs, places) -> pa.RecordBatch:
+    columns = [
+        pa.array([target], pa.int32()), pa.array([shared], pa.list_(pa.int32())), pa.array([rests], pa.list_(pa.binary())),
+        pa.array([before], pa.list_(pa.binary())), pa.array([docs], pa.list_(pa.int64())), pa.array([places], pa.list_(pa.int64())),
+    ]
+    return pa.record_batch(columns, ["target", "shared", "rests", "before", "docs", "places"])
+
+
+def sorted_run(entries: list[tuple], targets: int) -> Iterator[pa.RecordBatch]:
+    """One row for each range of the order, of entries (suffix led by its hash, text before
+    the anchor, doc, place). Entries equal to one before them are repeats already."""
+    entries.sort()
+    again = [False, *(a[0] == b[0] and a[1] == b[1] for a, b in zip(entries, entries[1:]))]
+    if any(again):
+        yield _settled_run([entry for entry, settled in zip(entries, again) if settled], zlib.crc32(entries[0][0]) % targets)
+        entries = [entry for entry, settled in zip(entries, again) if not settled]
+    high = [int.from_bytes(entry[0][:4]) * targets >> 32 for entry in entries]
+    cuts = np.flatnonzero(np.diff(high, prepend=-1)).tolist() + [len(entries)]
+    for low, end in zip(cuts, cuts[1:]):
+        suffixes, before, docs, places = zip(*entries[low:end])
+        yield _run_row(high[low], *front_code(suffixes), before, docs, places)
+
+
+def _runs(targets: int, most: int = RUN_ENTRIES):
+    """Sorted runs of bounded size of the suffixes at unsettled anchors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = []
@@ -192,27 +252,22 @@ def _runs(targets: int):
             marked = batch.filter(batch.column("open").is_valid())
             for piece in pieces(marked, "text"):
                 docs = piece.column("doc").to_pylist()
-                for doc, text, places in zip(docs, piece.column("text"), piece.column("open")):
-                    data, places = text.as_py().encode(), places.values.to_numpy()
-                    starts = _start(places)
-                    anchors = starts + _ahead(places)
-                    grams = RollingHash(np.frombuffer(data, np.uint8))(anchors, anchors + GRAM).astype(">u8").tobytes()
-                    ends = starts + _more(places) + LENGTH
-                    for i, (s, a, e, place) in enumerate(zip(starts.tolist(), anchors.tolist(), ends.tolist(), places.tolist())):
-                        # The hash of the gram leads the order, so ranges of equal width are even.
-                        entries.append((grams[8 * i : 8 * i + 8] + data[a:e], data[s:a], doc, place))
-        entries.sort()
-        high = [int.from_bytes(entry[0][:4]) * targets >> 32 for entry in entries]
-        cuts = np.flatnonzero(np.diff(high, prepend=-1)).tolist() + [len(entries)]
-        for low, end in zip(cuts, cuts[1:]):
-            part = entries[low:end]
-            shared, rests = front_code([entry[0] for entry in part])
-            columns = [
-                pa.array([high[low]], pa.int32()), pa.array([shared], pa.list_(pa.int32())), pa.array([rests], pa.list_(pa.binary())),
-                pa.array([[entry[1] for entry in part]], pa.list_(pa.binary())),
-                pa.array([[entry[2] for entry in part]], pa.list_(pa.int64())), pa.array([[entry[3] for entry in part]], pa.list_(pa.int64())),
-            ]
-            yield pa.record_batch(columns, ["target", "shared", "rests", "before", "docs", "places"])
+                for doc, text, places, common in zip(docs, piece.column("text"), piece.column("open"), piece.column("common")):
+                    data = text.as_py().encode()
+                    rolling = RollingHash(np.frombuffer(data, np.uint8))
+                    for single, places in ((False, places.values.to_numpy()), (True, each_window(common.values.to_numpy()))):
+                        starts = _start(places)
+                        anchors, ends = starts + _ahead(places), starts + _more(places) + LENGTH
+                        # A hash leads the order, so ranges of equal width are even. It is mixed
+                        # once more, because anchors are grams whose own hash is small.
+                        lead = mix(rolling(starts, ends) if single else rolling(anchors, anchors + GRAM)).astype(">u8").tobytes()
+                        for i, (s, a, e, place) in enumerate(zip(starts.tolist(), anchors.tolist(), ends.tolist(), places.tolist())):
+                            entries.append((lead[8 * i : 8 * i + 8] + data[a:e], data[s:a], doc, place))
+                    if len(entries) >= most:
+                        yield from sorted_run(entries, targets)
+                        entries = []
+        if entries:
+            yield from sorted_run(entries, targets)
 
     return run
 
@@ -246,19 +301,30 @@ def _repeated_windows(shared: np.ndarray, before: list[bytes], docs: np.ndarray,
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    target, rows = None, []
+    """Merge the runs of each range. Only those of one range at a time become Python objects."""
+    target, parts = None, []
     for batch in batches:
-        for row in batch.to_pylist():
-            if row["target"] != target:
-                if rows:
-                    yield from _merged(rows)
-                target, rows = row["target"], []
+        targets = batch.column("target").to_numpy()
+        cuts = [*np.flatnonzero(np.diff(targets, prepend=-1)).tolist(), len(targets)]
+        for low, high in zip(cuts, cuts[1:]):
+            if targets[low] != target:
+                if parts:
+                    yield from _merged(parts)
+                target, parts = targets[low], []
+            parts.append(batch.slice(low, high - low))
+    if parts:
+        yield from _merged(parts)
+
+
+def _merged(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = []
+    for row in (row for part in parts for row in part.to_pylist()):
+        if row["rests"]:
             rows.append(row)
-    if rows:
-        yield from _merged(rows)
-
-
-def _merged(rows: list[dict]) -> Iterator[pa.RecordBatch]:
+        else:
+            yield pa.record_batch([pa.array(row["docs"], pa.int64()), pa.array(row["places"], pa.int64())], ["doc", "place"])
+    if not rows:
+        return
     order = [(run, at, shared) for run, at, _, shared in merge_runs([(row["shared"], row["rests"]) for row in rows])]
     shared = np.array([item[2] for item in order])
     before = [rows[run]["before"][at] for run, at, _ in order]
@@ -269,8 +335,7 @@ def _merged(rows: list[dict]) -> Iterator[pa.RecordBatch]:
         # Windows next to each other become one place of several windows.
         sequence = np.lexsort((starts, entries))
         entries, starts = entries[sequence], starts[sequence]
-        new = np.flatnonzero(np.r_[True, (entries[1:] != entries[:-1]) | (starts[1:] != starts[:-1] + 1)])
-        more = np.diff(np.r_[new, len(entries)]) - 1
+        new, more = _joined_windows(entries, starts)
         entry = entries[new]
         place = _place(places[entry] >> 47, starts[new], more, np.zeros(len(new), np.int64))
         yield pa.record_batch([pa.array(docs[entry]), pa.array(place)], ["doc", "place"])
@@ -309,7 +374,7 @@ def _listed(places: DataFrame, name: str) -> DataFrame:
     return places.groupBy("doc", twin.alias("twin")).agg(F.collect_list("place").alias(name))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
     """One row per input row: doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept_text.
 
     Texts are taken as UTF-8 bytes and matches never cross documents. Earlier means a
@@ -317,7 +382,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     first. Rows with the same doc_id are ordered by a hash of their text, and rows that
     repeat both are one document. kept_text leaves out characters that were cut in
     part; kept_sha256 is over the remaining bytes. A null text counts as empty; an
-    empty table gives an empty result; other columns of the input are ignored.
+    empty table gives an empty result; other columns of the input are ignored. ``common``
+    decides how windows are compared, never the result.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -336,20 +402,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         "place",
         (F.col("settled") | (F.rank().over(Window.partitionBy("gram", "stretch").orderBy("doc", "place")) > 1)).alias("repeat"),
         (F.min("stretch").over(of_gram) != F.max("stretch").over(of_gram)).alias("contested"),
+        (F.count(F.lit(1)).over(of_gram) >= common).alias("common"),
     )
     twin = F.shiftright("place", 47)
     marks = seen.where("repeat or contested").groupBy("doc", twin.alias("twin")).agg(
         F.collect_list(F.when(F.col("repeat"), F.col("place"))).alias("sure"),
-        F.collect_list(F.when(~F.col("repeat"), F.col("place"))).alias("open"),
+        F.collect_list(F.when(~F.col("repeat") & ~F.col("common"), F.col("place"))).alias("open"),
+        F.collect_list(F.when(~F.col("repeat") & F.col("common"), F.col("place"))).alias("common"),
     )
     marks = marks.checkpoint()
-    targets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    undecided = marks.where(F.size("open") > 0).select("doc", "twin", "open")
-    runs = texts.join(undecided, ["doc", "twin"], "left").select("doc", "text", "open").mapInArrow(
+    undecided = marks.where((F.size("open") > 0) | (F.size("common") > 0)).select("doc", "twin", "open", "common")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Ranges hold a bounded number of suffixes, however many there are.
+    targets = max(2 * tasks, (undecided.agg(F.sum(F.size("open"))).first()[0] or 0) // RANGE_ENTRIES)
+    runs = texts.join(undecided, ["doc", "twin"], "left").select("doc", "text", "open", "common").mapInArrow(
         _runs(targets),
         "target int, shared array<int>, rests array<binary>, before array<binary>, docs array<long>, places array<long>",
     )
-    found = runs.repartition("target").sortWithinPartitions("target").mapInArrow(_merge, "doc long, place long")
+    found = runs.repartition(tasks, "target").sortWithinPartitions("target").mapInArrow(_merge, "doc long, place long")
     cut = texts.join(marks.select("doc", "twin", "sure"), ["doc", "twin"], "left").join(_listed(found, "found"), ["doc", "twin"], "left")
     return cut.select("doc_id", "text", "sure", "found").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"

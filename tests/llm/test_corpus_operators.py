@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,10 +134,31 @@ def test_repeated_passages(docs, nothing, repeated, rows):
         runs = sum(c and not (k and cut[k - 1]) for k, c in enumerate(cut))
         want.add((i, len(data), sum(cut), runs, hashlib.sha256(kept).hexdigest()))
     assert {tuple(r) for r in repeats.remove_repeats(docs).drop("kept_text").collect()} == want
+    # With every gram taken for a common one, all undecided windows are compared one by one.
+    assert {tuple(r) for r in repeats.remove_repeats(docs, common=1).drop("kept_text").collect()} == want
     assert repeats.remove_repeats(nothing).count() == 0
     assert repeats.remove_repeats(repeated).count() == len(rows) + 4
 
 
+def test_ranges_of_suffixes_are_even():
+    text = words(8, 4000)
+    _, first, more, anchor, *_ = repeats.find_anchors(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text.encode())]))
+    places = repeats._place(np.zeros(len(first), np.int64), first, more, anchor - first)
+    columns = [pa.array([1]), pa.array([text]), pa.array([places]), pa.array([[]], pa.list_(pa.int64()))]
+    rows = repeats._runs(8)(iter([pa.record_batch(columns, ["doc", "text", "open", "common"])]))
+    sizes = [len(row["places"][0]) for row in rows]
+    assert sum(sizes) == len(places) and max(sizes) < len(places) / 4
+
+
+def test_passage_shared_by_many_documents_spreads_over_runs():
+    """Its places are settled where they are sorted: what leaves a run doesn't grow with them."""
+    passage = words(1, 40).encode()
+    entries = [(b"8 bytes." + passage[20:100], passage[:20], doc, 20) for doc in range(500)]
+    (settled, *ranges) = repeats.sorted_run(entries, targets=4)
+    assert settled["rests"].to_pylist() == [[]] and sorted(settled["docs"].to_pylist()[0]) == list(range(1, 500))
+    assert [r["docs"].to_pylist() for r in ranges] == [[[0]]]
+
+
 def test_merge_of_front_coded_runs():
     r = random.Random(0)
     runs = [sorted(bytes(r.choice(b"ab") for _ in range(r.randint(0, 9))) for _ in range(n)) for n in (40, 0, 1, 25, 60)]
