@@ -28,6 +28,7 @@ WINDOW = 1024
 OPEN_WINDOWS = 64
 LEAST_TOP_UP = 16
 PARTITIONS_MERGED = 32
+ENCODED_AT_ONCE = 1 << 19
 END_OF_TEXT = 0
 
 PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
@@ -146,7 +147,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, o
         encoder = PieceEncoder(byte_pair_encoder(tokenizer_path))
         packer = WindowPacker(TaskContext.get().partitionId() << 33, window, open_windows)
         for batch in batches:
-            for part in pieces(batch, "text"):
+            for part in pieces(batch, "text", ENCODED_AT_ONCE):
                 ids, lengths = encode_texts(part.column(1), encoder)
                 ends = np.cumsum(lengths)
                 rows = []

@@ -28,7 +28,9 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[int, int] = {}
+        # Sorted arrays hold as many pieces in a tenth of the memory of a dictionary.
+        self._known = np.zeros(0, np.uint64)
+        self._places = np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.uint32)
         self._sizes = np.zeros(0, np.int64)
 
@@ -39,16 +41,21 @@ class PieceEncoder:
         first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(order) else order
         which = np.empty(len(order), np.int64)
         which[order] = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(order)]))
-        example, keys = order[first], ordered[first].tolist()
+        example, keys = order[first], ordered[first]
         if len(self._known) > self._most_known:
             self._forget()
-        places = np.fromiter((self._known.get(key, -1) for key in keys), np.int64, len(keys))
-        new = np.flatnonzero(places < 0)
+        at = np.searchsorted(self._known, keys)
+        old = at < len(self._known)
+        old[old] = self._known[at[old]] == keys[old]
+        places = np.zeros(len(keys), np.int64)
+        places[old] = self._places[at[old]]
+        new = np.flatnonzero(~old)
         if len(new):
-            data, at = raw.tobytes(), example[new]
-            ids, sizes = self._encode([data[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+            data, shown = raw.tobytes(), example[new]
+            ids, sizes = self._encode([data[a:b].decode() for a, b in zip(starts[shown].tolist(), ends[shown].tolist())])
             places[new] = np.arange(len(self._sizes), len(self._sizes) + len(new))
-            self._known.update(zip([keys[i] for i in new.tolist()], places[new].tolist()))
+            self._known = np.insert(self._known, at[new], keys[new])
+            self._places = np.insert(self._places, at[new], places[new])
             self._ids = np.concatenate([self._ids, ids.astype(np.uint32)])
             self._sizes = np.concatenate([self._sizes, sizes])
         begins = (np.cumsum(self._sizes) - self._sizes)[places][which]
