@@ -46,7 +46,8 @@ def newest(table: DataFrame, day: str) -> DataFrame:
 def upsert(path: str, keys: Sequence[str]):
     """A ``foreachBatch`` function that replaces the rows of a table with the same keys.
 
-    The first key is a day. Every day has two slots: a batch writes the days that it
+    The first key is a day. Days are stored by month, so the number of files follows the
+    months, not the days. Every month has two slots: a batch writes the months that it
     touches, whole, to the slot that does not hold their latest version. A write that
     stops halfway therefore spoils nothing that was there before, and the batch finds the
     same rows when it is repeated. Rows hold whole results, not increments.
@@ -57,20 +58,21 @@ def upsert(path: str, keys: Sequence[str]):
         spark = batch.sparkSession
         ensure_checkpoint_dir(spark)
         values = [c for c in batch.columns if c not in keys]
+        month = F.trunc(day, "month").alias("month")
         rows = batch.checkpoint().withColumns({"batch": F.lit(batch_id).cast("long"), "slot": F.lit(0)})
         if path_exists(spark, path):
             # What this batch left behind in an earlier attempt does not count.
-            old = newest(spark.read.schema(rows.schema).parquet(path).where(F.col("batch") < batch_id), day)
-            days = rows.select(F.col(day).alias("_day")).distinct()
-            old = old.join(F.broadcast(days), F.col(day).eqNullSafe(F.col("_day")), "left_semi").checkpoint()
-            taken = old.groupBy(F.col(day).alias("_day")).agg(F.max("slot").alias("_taken"))
+            old = newest(spark.read.schema(rows.schema).parquet(path).drop("month").where(F.col("batch") < batch_id), day)
+            touched = rows.select(month).distinct()
+            old = old.join(F.broadcast(touched), F.trunc(day, "month").eqNullSafe(F.col("month")), "left_semi").checkpoint()
+            taken = old.groupBy(month).agg(F.max("slot").alias("_taken"))
             latest = F.max_by(F.struct(*values), "batch").alias("latest")
             rows = old.unionByName(rows).groupBy(*keys).agg(latest).select(*keys, "latest.*", F.lit(batch_id).cast("long").alias("batch"))
-            rows = rows.join(F.broadcast(taken), F.col(day).eqNullSafe(F.col("_day")), "left")
-            rows = rows.withColumn("slot", F.coalesce(1 - F.col("_taken"), F.lit(0))).drop("_day", "_taken")
-        # One task writes a day's rows, so a day is one file.
-        writer = rows.repartition(day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(day, "slot").parquet(path)
+            rows = rows.join(F.broadcast(taken), F.trunc(day, "month").eqNullSafe(F.col("month")), "left")
+            rows = rows.withColumn("slot", F.coalesce(1 - F.col("_taken"), F.lit(0))).drop("month", "_taken")
+        # One task writes a month's rows, so a month is one file.
+        writer = rows.select("*", month).repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("month", "slot").parquet(path)
 
     return run
 

@@ -86,3 +86,12 @@ def test_many_small_files_of_views_are_read_together(spark, tmp_path):
     entries.repartition(40).write.parquet(f"{tmp_path}/watch_history.parquet")
     activity.watch_stream_daily_views(spark, str(tmp_path))
     assert batches(spark, "daily_views", str(tmp_path)) == 1
+
+
+def test_days_of_a_month_share_a_file(spark, tmp_path):
+    write = activity.upsert(str(tmp_path / "table"), ["date", "channel"])
+    for batch in range(2):
+        days = [(dt.date(2024, month, day), "a", batch) for month in (1, 2) for day in range(1, 29)]
+        write(spark.createDataFrame(days, "date date, channel string, views long"), batch)
+    # Two months in two versions.
+    assert len(list((tmp_path / "table").rglob("*.parquet"))) == 4
