@@ -15,8 +15,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.llm.labelled import held_out, labelled_sample
+from tessera.llm.labelled import held_out, labelled_rows
 from tessera.llm.scan import NOT_LETTERS, find_words, lower_ascii, mix, pieces, text_bytes
 from tessera.session import read_table
 
@@ -192,9 +193,23 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_from: float = REJEC
 
 def learned_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = LABELLED_PER_CLASS) -> ToxicityModel:
     """A model fitted on at most ``per_class`` labelled documents of each class outside
-    the held-out fifth."""
-    sample = labelled_sample(docs, labels, "toxic", per_class)
-    return fit_toxicity(sample["text"].to_pylist(), sample["label"].to_pylist())
+    the held-out fifth. They are fitted in a task; only the model reaches the driver."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, known = [], []
+        for batch in batches:
+            texts += batch.column("text").to_pylist()
+            known += batch.column("label").to_pylist()
+        model = fit_toxicity(texts, known)
+        columns = [[model.features.view(np.int64)], [model.weights], [model.intercept]]
+        yield pa.record_batch(list(map(pa.array, columns)), ["features", "weights", "intercept"])
+
+    rows = labelled_rows(docs, labels, "toxic", per_class).repartition(1).sortWithinPartitions(F.xxhash64("text"), "label")
+    found = rows.mapInArrow(fit, "features array<long>, weights array<double>, intercept double").toArrow()
+    if not found.num_rows:  # no task ran
+        return fit_toxicity([], [])
+    features, weights = (found[name].combine_chunks().flatten().to_numpy() for name in ("features", "weights"))
+    return ToxicityModel(features.view(np.uint64), weights, found["intercept"][0].as_py())
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Corpus stages on tables with awkward names and repeated ids, and all stages in a row.
 All texts are made up."""
 
+import os
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +29,15 @@ def awkward(spark):
     return spark.createDataFrame(made, f"doc_id long, text string, source string, {', '.join(f'{name} string' for name in OWN_NAMES)}")
 
 
+def test_toxicity_is_learned_outside_the_driver(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, words(i, 9) + " blorg" * (i % 2)) for i in range(60)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) toxic")
+    assert (toxicity.learned_toxicity(docs, labels).score(pa.array(["a blorg", "a word"])) > 0.5).tolist() == [True, False]
+    assert len(toxicity.learned_toxicity(docs, labels.where("toxic > 1")).features) == 0
+    monkeypatch.setattr(toxicity, "fit_toxicity", lambda texts, known: toxicity.ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(os.getpid())))
+    assert toxicity.learned_toxicity(docs, labels).intercept != os.getpid()
+
+
 def test_stages_keep_every_value(awkward):
     given = {tuple(row) for row in awkward.collect()}
     model = toxicity.fit_toxicity(["bad blorg"] * 5 + ["fine words"] * 5, [1] * 5 + [0] * 5)
