@@ -3,9 +3,10 @@
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
-from tessera.operators.similar import most_similar
+from tessera.operators.similar import most_similar, partners
 from tessera.plans import similar_channels
 from tessera.plans.title_terms import tfidf
 from tessera.plans.watch import channel_documents_job
@@ -38,6 +39,15 @@ def test_best_partners_equal_all_products(spark, rare):
     assert all(abs(x["score"] - want[x["key"], x["rank"]][1]) < 1e-9 for x in found)
 
 
+def test_only_the_best_partners_leave_a_task():
+    n = 200
+    rows = [pa.array(range(n)), pa.array([[7]] * n), pa.array([[1.0 + i] for i in range(n)])]
+    sides = [pa.record_batch([pa.array([5] * n), pa.array([guest] * n), *rows], ["unit", "guest", "row", "terms", "weights"]) for guest in (0, 1)]
+    found = pa.Table.from_batches(partners(3, False)(sides))
+    assert found.num_rows == 3 * n
+    assert found.slice(0, 3)["other"].to_pylist() == [199, 198, 197]
+
+
 def test_channels_by_titles_and_tags(spark):
     folder = data_dir("sf0.01")
     docs = channel_documents_job(spark, folder).cache()
