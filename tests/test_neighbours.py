@@ -1,8 +1,10 @@
 """Nearest neighbours against all distances."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tessera.operators import neighbours
 from tessera.operators.neighbours import nearest_neighbours
 from tessera.plans import embeddings
 from tests.helpers import data_dir
@@ -31,6 +33,16 @@ def test_neighbours_equal_brute_force(spark, pivots, block):
     assert all(np.isclose(row["distance"], want[row["id"], row["rank"]][1]) for row in found)
 
 
+def test_a_vector_is_sent_once_to_each_group():
+    r = np.random.default_rng(4)
+    vectors = r.normal(size=(500, 8))
+    cells = neighbours._Cells(vectors[:50], np.zeros(50), np.full(50, 99.0), np.full(50, 3))
+    columns = [np.arange(500), pa.FixedSizeListArray.from_arrays(vectors.ravel(), 8).cast(pa.list_(pa.float64())), np.zeros(500, np.int64), np.full(500, 99.0)]
+    (planned,) = neighbours._plan_visits(cells, 4)([pa.record_batch(list(map(pa.array, columns)), ["id", "vector", "block", "reach"])])
+    # All 150 blocks may hold a neighbour, in four groups.
+    assert planned["goals"].to_pylist() == [[0, 1, 2, 3]] * 500
+
+
 def test_few_or_no_rows(spark):
     schema = "key long, v array<double>"
     assert nearest_neighbours(spark.createDataFrame([], schema), "key", "v", 2).count() == 0
