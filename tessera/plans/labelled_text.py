@@ -10,7 +10,7 @@ from tessera.operators.ranks import row_ranks
 from tessera.operators.splits import stratified_split
 from tessera.operators.text_features import tfidf_stages
 from tessera.plans.documents import labeled_text_prep
-from tessera.session import store_path, write_table
+from tessera.session import run_together, store_path, write_table
 
 SEED = 42
 SHARES = {"test": 0.25, "validation": 0.15}
@@ -46,8 +46,11 @@ def toxicity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.classification import LogisticRegression
 
     prepared = labeled_text_prep(spark, data_dir)
-    rows = prepared.join(split_texts(prepared).select("doc_id", "split"), "doc_id")
-    featurizer = Pipeline(stages=tfidf_stages("text")).fit(rows.where("split = 'train'"))
+    tokenizer, *weighting = tfidf_stages("text")
+    # Stored, so that texts are cleaned and parted into words once and not in every step of the fit.
+    rows = tokenizer.transform(prepared.join(split_texts(prepared).select("doc_id", "split"), "doc_id")).drop("text")
+    rows = write_table(rows, store_path(spark, "tables", "toxicity_words", data_dir=data_dir))
+    featurizer = Pipeline(stages=weighting).fit(rows.where("split = 'train'"))
     features = featurizer.transform(rows).select("doc_id", "split", "label", "features")
     stored = write_table(features, store_path(spark, "tables", "toxicity_features", data_dir=data_dir))
 
@@ -55,13 +58,13 @@ def toxicity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         scored = model.transform(stored.where(F.col("split") == split)).select("doc_id", "label", F.col("prediction").cast("int").alias("prediction"))
         return scored, classification_report(scored, "label", "prediction", ["0", "1"])
 
-    candidates = []
-    for penalty in PENALTIES:
+    def candidate(penalty: float) -> tuple:
         model = LogisticRegression(regParam=penalty, elasticNetParam=1.0, standardization=False).fit(stored.where("split = 'train'"))
         score = report(model, "validation")[1].where("class_label = 'macro avg'").first()["f1"]
-        candidates.append((score, -penalty, model))
-    best = max(candidates, key=lambda c: c[:2])[2]
-    PipelineModel([*featurizer.stages, best]).write().overwrite().save(store_path(spark, "models", "toxicity", data_dir=data_dir))
+        return score, -penalty, model
+
+    best = max(run_together(spark, candidate, PENALTIES), key=lambda c: c[:2])[2]
+    PipelineModel([tokenizer, *featurizer.stages, best]).write().overwrite().save(store_path(spark, "models", "toxicity", data_dir=data_dir))
     scored, result = report(best, "test")
     write_table(scored, store_path(spark, "predictions", "toxicity", data_dir=data_dir))
     return result

@@ -6,6 +6,7 @@ import pytest
 from tessera.plans import content_types as C
 from tessera.plans import labelled_text as T
 from tessera.plans import title_terms as W
+from tessera.session import store_path
 from tests.helpers import data_dir
 
 SMALL = "sf0.01"
@@ -63,6 +64,9 @@ def test_toxicity_report_beats_the_larger_class(spark):
     test = T.stratified_text_split(spark, folder).where("split = 'test'").toPandas()
     assert report.loc["accuracy", "support"] == len(test)
     assert report.loc["accuracy", "f1"] > test["label"].value_counts(normalize=True).max()
+    # Every step of the fit reads these words instead of parting the texts again.
+    words = spark.read.parquet(store_path(spark, "tables", "toxicity_words", data_dir=folder))
+    assert words.where("split = 'test' and size(words) > 0").count() == len(test)
 
 
 def brute_tfidf(docs, stop, max_terms):
